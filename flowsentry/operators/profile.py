@@ -167,6 +167,9 @@ def _comoments(df: DataFrame, columns: list[str]) -> DataFrame:
     import numpy as np
     import pandas as pd
 
+    from flowsentry.session import ship_package
+
+    ship_package(df.sparkSession)
     means_row = df.agg(*[F.avg(_clean(c)).alias(f"m{i}") for i, c in enumerate(columns)]).first()
     shift = np.array([means_row[f"m{i}"] or 0.0 for i in range(len(columns))], dtype="float64")
     k = len(columns)
