@@ -368,3 +368,10 @@ c AS (SELECT ip, (SELECT count(*) FROM alert_log WHERE source_ip = ip) AS o,
 SELECT ip, o AS out_count, i AS in_count, CASE WHEN o > i THEN 'attacker' ELSE 'target' END AS role,
        o + i AS connections FROM c
 """)
+
+
+def threat_intelligence_report(spark: SparkSession, base: str) -> DataFrame:
+    """The threat page for the default AS_OF as (panel, item, metric, value, text) rows."""
+    from flowsentry.plans.reports import threat_intelligence_report as build
+
+    return build(spark, base, DEFAULT_AS_OF)
