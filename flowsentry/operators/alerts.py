@@ -353,12 +353,14 @@ def resolve_alerts(alerts: DataFrame, resolutions: DataFrame) -> DataFrame:
     Resolutions are pre-aggregated per alert id (so repeats collapse map-side) and
     left-joined; unknown ids add nothing.
     """
-    first = resolutions.groupBy(F.col("alert_id").alias("id")).agg(F.min("resolved_at").alias("resolved_at"))
+    first = resolutions.groupBy(F.col("alert_id").alias("id")).agg(F.min("resolved_at").alias("__first"))
+    prev = F.col("resolved_at") if "resolved_at" in alerts.columns else F.lit(None).cast("timestamp")
     j = alerts.join(first, "id", "left")
-    status = F.when(
-        (F.col("status") == "resolved") | F.col("resolved_at").isNotNull(), F.lit("resolved")
-    ).otherwise(F.col("status"))
-    return j.withColumn("status", status)
+    resolved_at = F.least(prev, F.col("__first"))
+    status = F.when((F.col("status") == "resolved") | resolved_at.isNotNull(), F.lit("resolved")).otherwise(
+        F.col("status")
+    )
+    return j.withColumns({"status": status, "resolved_at": resolved_at}).drop("__first")
 
 
 def unknown_resolutions(alerts: DataFrame, resolutions: DataFrame) -> DataFrame:
