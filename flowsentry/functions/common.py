@@ -76,7 +76,3 @@ def since(col: str, as_of: datetime | str | None, seconds: int, inclusive: bool
     """Rows stamped within `seconds` before AS_OF (lower bound inclusive unless told otherwise)."""
     bound = F.timestamp_seconds(F.lit(epoch_seconds(as_of) - seconds))
     return F.col(col) >= bound if inclusive else F.col(col) > bound
-
-
-def null_safe_group(by: list[str] | None) -> list[str]:
-    return list(by or [])

@@ -165,7 +165,6 @@ def security_score(alerts: DataFrame, as_of=None, models_ok: bool = True, auto_b
 
 def recommendations(alerts: DataFrame, catalog: DataFrame, as_of=None, days: int = 7) -> DataFrame:
     """Per attack type seen in the last `days` days: count, mean risk, priority and mitigations."""
-    spark = alerts.sparkSession
     recent = alerts.filter(up_to("detected_at", as_of) & since("detected_at", as_of, days * 86400))
     per_type = recent.groupBy("attack_type").agg(
         F.count(F.lit(1)).alias("count"), F.avg("risk_score").alias("risk_raw")
@@ -200,7 +199,6 @@ def recommendations(alerts: DataFrame, catalog: DataFrame, as_of=None, days: int
         )
     )
     ranked = top_k(rows.unionByName(fallback), 2**31 - 1, [F.col("count").desc(), F.col("attack_type").asc_nulls_last()])
-    del spark
     return ranked.select(F.col("rank").cast("int"), "attack_type", "count", "avg_risk", "priority", "severity", "mitigations")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.common import epoch_seconds, round_half_up, up_to, utc_date
-from flowsentry.functions.rules import ATTACK, NORMAL, risk_band, risk_score, severity_of
+from flowsentry.functions.rules import ATTACK, NORMAL, risk_band, risk_score
 from flowsentry.operators.frames import attach_scalars, bounded_broadcast, top_k
 from flowsentry.schemas import FLOW_FEATURES, TOP_FEATURE_TYPE
 
@@ -218,10 +218,6 @@ def score_risk(predictions: DataFrame) -> DataFrame:
     return predictions.select("id", risk.alias("risk_score")).withColumn("band", risk_band("risk_score"))
 
 
-def severity_from_map(df: DataFrame, verdict: str = "prediction", type_col: str = "attack_type"):
-    return severity_of(verdict, type_col)
-
-
 def alerts_from_predictions(predictions: DataFrame) -> DataFrame:
     """Alert rows for logged Attack verdicts (the log holds no addresses)."""
     return predictions.filter(F.col("prediction_result") == ATTACK).select(
@@ -263,23 +259,3 @@ def scored_export_rows(spark, predictions: DataFrame) -> DataFrame:
         top.alias("top_features"),
         utc_iso(spark, "prediction_time").alias("prediction_time"),
     )
-
-
-__all__ = [
-    "traffic_totals",
-    "batch_summary",
-    "daily_trend",
-    "explanation_coverage",
-    "decision_trace",
-    "feature_contributions",
-    "predictions_with_users",
-    "latest_predictions",
-    "store_summary",
-    "metrics_history",
-    "assign_severity",
-    "score_risk",
-    "alerts_from_predictions",
-    "parsed_predictions",
-    "scored_export_rows",
-    "attach_scalars",
-]

@@ -344,10 +344,10 @@ def topology_edges(spark: SparkSession, base: str) -> DataFrame:
 
 
 _EDGES_SQL = """
-WITH e AS (SELECT source_ip, destination_ip, count(*) AS count,
-                  arg_max(attack_type, (epoch(detected_at), id)) AS attack_type,
-                  arg_max(severity, (epoch(detected_at), id)) AS severity
+WITH g AS (SELECT source_ip, destination_ip, count(*) AS count,
+                  arg_max(struct_pack(t := attack_type, s := severity), (epoch(detected_at), id)) AS latest
            FROM alert_log WHERE source_ip IS NOT NULL AND destination_ip IS NOT NULL GROUP BY ALL),
+e AS (SELECT source_ip, destination_ip, count, latest.t AS attack_type, latest.s AS severity FROM g),
 top AS (SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY count DESC, source_ip, destination_ip) AS INTEGER) AS rank, *
                        FROM e) WHERE rank <= 30)
 """

@@ -11,7 +11,6 @@ and reloaded by every scoring job on the same tables, so the detector is trained
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -170,12 +169,16 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     return Bundle(path, codes, scaler, gbt, forest, float(meta["threshold"]), order)
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
+def _latest_complete(spark: SparkSession, folder: str) -> str | None:
+    """The newest bundle under `folder` whose metrics (written last) exist, if any."""
+    from pyspark.errors import AnalysisException
+
     try:
-        spark.read.parquet(f"{path}/metrics")
-        return True
-    except Exception:
-        return False
+        files = spark.read.parquet(f"{folder}/*/metrics").select(F.input_file_name().alias("f")).distinct().collect()
+    except AnalysisException:
+        return None
+    paths = sorted({r["f"].rsplit("/metrics/", 1)[0] for r in files})
+    return paths[-1] if paths else None
 
 
 _BUNDLES: dict[str, Bundle] = {}
@@ -215,11 +218,12 @@ def detector(spark: SparkSession, base: str) -> Bundle:
     key = _key(base)
     if key in _BUNDLES:
         return _BUNDLES[key]
-    path = _bundle_dir(spark, base)
-    if _complete(spark, path):
-        _BUNDLES[key] = load_bundle(spark, path)
+    folder = _bundle_dir(spark, base)
+    saved = _latest_complete(spark, folder)
+    if saved is not None:
+        _BUNDLES[key] = load_bundle(spark, saved)
     else:
-        path = f"{path}/{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
+        path = f"{folder}/{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
         _BUNDLES[key], _ = fit_detector(spark, base, path)
     return _BUNDLES[key]
 
@@ -463,7 +467,3 @@ def cross_validate_auc(
         kept,
         "round int, train_auc_mean double, train_auc_std double, test_auc_mean double, test_auc_std double, best_round int",
     )
-
-
-def _json(obj) -> str:
-    return json.dumps(obj, sort_keys=True)
