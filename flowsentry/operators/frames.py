@@ -22,14 +22,15 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate to every row of `df`.
 
-    The aggregate is joined on a constant key and broadcast; it has exactly one row.
+    `one_row` is a global aggregate, so it has exactly one row; it is computed first and
+    its values are attached as typed literals, which needs no join at all.
     """
-    key = "__scalar_key"
-    return (
-        df.withColumn(key, F.lit(1))
-        .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, "inner")
-        .drop(key)
-    )
+    row = one_row.first()
+    values = {}
+    for field in one_row.schema.fields:
+        v = row[field.name] if row is not None else None
+        values[field.name] = F.lit(v).cast(field.dataType)
+    return df.withColumns(values)
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
