@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from flowsentry.functions.common import round_half_up
 from flowsentry.operators.frames import attach_scalars, bounded_broadcast
 from flowsentry.operators.quantiles import approx_quantiles as _approx
-from flowsentry.operators.quantiles import exact_quantiles, long_values
+from flowsentry.operators.quantiles import column_quantiles, long_values
 
 
 def _valid(col: str, dtype) -> Column:
@@ -62,30 +62,25 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each numeric column."""
-    values = long_values(df, columns)
-    moments = values.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    qs = exact_quantiles(values, [0.25, 0.5, 0.75])
-    wide = qs.groupBy("feature").agg(
-        *[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(n) for p, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
-    )
-    spine = df.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
-    out = spine.join(moments, "feature", "left").join(wide, "feature", "left")
-    return out.select(
-        "feature",
-        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-        "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min",
-        "q25",
-        "q50",
-        "q75",
-        "max",
+    qs, info = column_quantiles(df, columns, [0.25, 0.5, 0.75], moments=True)
+    q = {(r["feature"], r["prob"]): r["value"] for r in qs.collect()}
+    rows = [
+        (
+            c,
+            info[c]["count"],
+            info[c]["mean"],
+            info[c]["std"] if info[c]["count"] >= 2 else None,
+            info[c]["min"],
+            q.get((c, 0.25)),
+            q.get((c, 0.5)),
+            q.get((c, 0.75)),
+            info[c]["max"],
+        )
+        for c in columns
+    ]
+    return df.sparkSession.createDataFrame(
+        rows,
+        "feature string, count long, mean double, std double, min double, q25 double, q50 double, q75 double, max double",
     )
 
 
@@ -139,12 +134,11 @@ def category_counts(df: DataFrame, column: str) -> DataFrame:
 
 def quantiles(df: DataFrame, columns: list[str], probs=(0.5, 0.97)) -> DataFrame:
     """Exact interpolated quantiles per column and probability (null for an empty column)."""
-    values = long_values(df, columns)
-    q = exact_quantiles(values, list(probs))
+    qs, _ = column_quantiles(df, columns, list(probs))
     spine = df.sparkSession.createDataFrame(
         [(c, float(p)) for c in columns for p in probs], "feature string, prob double"
     )
-    return spine.join(q, ["feature", "prob"], "left").select("feature", "prob", "value")
+    return spine.join(qs, ["feature", "prob"], "left").select("feature", "prob", "value")
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], probs=(0.5, 0.97), accuracy: int = 10_000) -> DataFrame:

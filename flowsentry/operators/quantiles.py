@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Up to this many values per column, Spark's exact `percentile` aggregate (which keeps a
+# count per distinct value in one buffer per column) is used directly in a single pass.
+EXACT_AGGREGATE_MAX = 5_000_000
 # Rows ranked exactly per (column, p) are about 6 n / accuracy; the accuracy is chosen
 # from the row count so that this band stays near BAND_ROWS rows.
 BAND_ROWS = 200_000
@@ -55,6 +58,11 @@ def exact_quantiles(values: DataFrame, probs: list[float], group: str = "feature
     counts = {r[0]: r[1] for r in values.groupBy(group).agg(F.count(F.lit(1))).collect()}
     if not counts:
         return spark.createDataFrame([], f"{group} string, prob double, value double")
+    if max(counts.values()) <= EXACT_AGGREGATE_MAX:
+        exact = values.groupBy(group).agg(F.percentile("value", [float(p) for p in probs]).alias("qs"))
+        return exact.select(group, F.posexplode("qs").alias("i", "value")).select(
+            group, F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1).alias("prob"), "value"
+        )
     accuracy = _accuracy(max(counts.values()))
     margin = 3.0 / accuracy
     probes = sorted({min(1.0, max(0.0, p + s)) for p in probs for s in (-margin, margin)})
@@ -109,3 +117,130 @@ def approx_quantiles(values: DataFrame, probs: list[float], accuracy: int = 10_0
     return stats.select(group, F.posexplode("qs").alias("i", "value")).select(
         group, F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1).alias("prob"), "value"
     )
+
+
+def _clean(col: str):
+    x = F.col(col).cast("double")
+    return F.when(~F.isnan(x), x)
+
+
+def column_quantiles(df: DataFrame, columns: list[str], probs: list[float], moments: bool = False):
+    """Exact interpolated quantiles of many columns of a wide table, without exploding it.
+
+    Scans: one row count; one aggregate with each column's count, min, max, approximate
+    bracket quantiles (and, with `moments`, mean and sample deviation); one aggregate of
+    the values below each bracket; and one pass that explodes only the values inside a
+    bracket (a few per column and p) to rank them. Returns (quantiles, moments) where
+    quantiles is a (feature, prob, value) DataFrame and moments a dict per column.
+    """
+    spark = df.sparkSession
+    rows = df.count()
+    if rows <= EXACT_AGGREGATE_MAX:
+        return _small_column_quantiles(df, columns, probs)
+    accuracy = _accuracy(rows)
+    margin = 3.0 / accuracy
+    probes = sorted({min(1.0, max(0.0, p + s)) for p in probs for s in (-margin, margin)})
+    aggs = []
+    for i, c in enumerate(columns):
+        x = _clean(c)
+        aggs += [
+            F.count(x).alias(f"n{i}"),
+            F.min(x).alias(f"lo{i}"),
+            F.max(x).alias(f"hi{i}"),
+            F.percentile_approx(x, probes, accuracy).alias(f"q{i}"),
+        ]
+        if moments:
+            aggs += [F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}")]
+    stats = df.agg(*aggs).first()
+    info = {}
+    for i, c in enumerate(columns):
+        info[c] = {
+            "count": int(stats[f"n{i}"]),
+            "min": stats[f"lo{i}"],
+            "max": stats[f"hi{i}"],
+            "mean": stats[f"m{i}"] if moments else None,
+            "std": stats[f"s{i}"] if moments else None,
+        }
+    at = {i: dict(zip(probes, stats[f"q{i}"] or [])) for i in range(len(columns))}
+    targets = []  # (column index, prob index, lo, hi, k0, k1, frac)
+    for i, c in enumerate(columns):
+        n = info[c]["count"]
+        if n == 0:
+            continue
+        for j, p in enumerate(probs):
+            h = (n - 1) * p
+            lo = at[i][min(1.0, max(0.0, p - margin))]
+            hi = at[i][min(1.0, max(0.0, p + margin))]
+            targets.append((i, j, float(lo), float(hi), math.floor(h), math.ceil(h), h - math.floor(h)))
+    values = {}
+    missing = _pick(df, columns, targets, values)
+    if missing:
+        # A bracket missed its ranks: rank the whole column range for those (still exact).
+        wide = [(i, j, float(info[columns[i]]["min"]), float(info[columns[i]]["max"]), k0, k1, f)
+                for i, j, _, _, k0, k1, f in missing]
+        _pick(df, columns, wide, values)
+    out = [(columns[i], float(probs[j]), values.get((i, j))) for i, j, *_ in targets]
+    result = spark.createDataFrame(out, "feature string, prob double, value double")
+    return result, info
+
+
+def _pick(df: DataFrame, columns: list[str], targets: list[tuple], values: dict) -> list[tuple]:
+    """Fill `values[(i, j)]` for the targets whose bracket holds both neighbour ranks."""
+    if not targets:
+        return []
+    below_row = df.agg(
+        *[F.count_if(_clean(columns[i]) < F.lit(lo)).alias(f"b{t}") for t, (i, j, lo, hi, *_rest) in enumerate(targets)]
+    ).first()
+    below = [int(below_row[f"b{t}"]) for t in range(len(targets))]
+    cells = F.array(
+        *[
+            F.struct(F.lit(t).alias("t"), _clean(columns[i]).alias("v"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+            for t, (i, j, lo, hi, *_rest) in enumerate(targets)
+        ]
+    )
+    inside = F.filter(cells, lambda s: (s["v"] >= s["lo"]) & (s["v"] <= s["hi"]))
+    band = df.select(F.explode(inside).alias("s")).select("s.t", "s.v")
+    offset = F.element_at(F.array(*[F.lit(b) for b in below]), F.col("t") + 1)
+    k0 = F.element_at(F.array(*[F.lit(x[4]) for x in targets]), F.col("t") + 1)
+    k1 = F.element_at(F.array(*[F.lit(x[5]) for x in targets]), F.col("t") + 1)
+    ranked = band.withColumn("pos", offset + F.row_number().over(Window.partitionBy("t").orderBy("v")) - 1)
+    picked = ranked.filter((F.col("pos") == k0) | (F.col("pos") == k1)).select("t", "pos", "v").collect()
+    found: dict = {}
+    for r in picked:
+        found.setdefault(r["t"], {})[r["pos"]] = r["v"]
+    missing = []
+    for t, (i, j, lo, hi, k0v, k1v, frac) in enumerate(targets):
+        got = found.get(t, {})
+        if k0v in got and k1v in got:
+            v0, v1 = got[k0v], got[k1v]
+            values[(i, j)] = v0 if frac == 0 else v0 + (v1 - v0) * frac
+        else:
+            missing.append(targets[t])
+    return missing
+
+
+def _small_column_quantiles(df: DataFrame, columns: list[str], probs: list[float]):
+    """One pass for tables within the exact-aggregate bound: per column count, min, max,
+    mean, sample deviation and exact `percentile`."""
+    stats = long_values(df, columns).groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("value").alias("lo"),
+        F.max("value").alias("hi"),
+        F.avg("value").alias("m"),
+        F.stddev_samp("value").alias("s"),
+        F.percentile("value", [float(p) for p in probs]).alias("qs"),
+    ).collect()
+    by = {r["feature"]: r for r in stats}
+    info, out = {}, []
+    for c in columns:
+        r = by.get(c)
+        info[c] = {
+            "count": int(r["n"]) if r else 0,
+            "min": r["lo"] if r else None,
+            "max": r["hi"] if r else None,
+            "mean": r["m"] if r else None,
+            "std": r["s"] if r else None,
+        }
+        if r:
+            out += [(c, float(p), float(v)) for p, v in zip(probs, r["qs"])]
+    return df.sparkSession.createDataFrame(out, "feature string, prob double, value double"), info

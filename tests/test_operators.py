@@ -100,3 +100,26 @@ def test_resolutions_are_idempotent(spark):
     assert once.count() == 3
     assert sorted((r["id"], r["status"]) for r in twice.collect()) == [(1, "resolved"), (2, "detected"), (3, "detected")]
     assert A.unknown_resolutions(alerts, res).count() == 1
+
+
+def test_selection_paths_match_numpy(spark, monkeypatch):
+    from flowsentry.operators import quantiles as Q
+
+    monkeypatch.setattr(Q, "EXACT_AGGREGATE_MAX", 0)
+    rng = np.random.default_rng(5)
+    a = rng.lognormal(2, 3, 2500)
+    b = np.round(rng.normal(size=2500), 1)  # many ties
+    rows = [(float(x), float(y) if i % 7 else None) for i, (x, y) in enumerate(zip(a, b))]
+    df = spark.createDataFrame(rows, "a double, b double")
+    probs = [0.05, 0.5, 0.97]
+    wide, info = Q.column_quantiles(df, ["a", "b"], probs, moments=True)
+    got = {(r["feature"], r["prob"]): r["value"] for r in wide.collect()}
+    b_vals = np.array([y for _, y in rows if y is not None])
+    for p in probs:
+        assert abs(got[("a", p)] - np.quantile(a, p)) <= 1e-9 * max(1.0, abs(np.quantile(a, p)))
+        assert abs(got[("b", p)] - np.quantile(b_vals, p)) <= 1e-9
+    assert info["b"]["count"] == len(b_vals)
+    long = spark.createDataFrame([("a", float(x)) for x in a], "feature string, value double")
+    got_long = {r["prob"]: r["value"] for r in exact_quantiles(long, probs).collect()}
+    for p in probs:
+        assert abs(got_long[p] - np.quantile(a, p)) <= 1e-9 * max(1.0, abs(np.quantile(a, p)))
