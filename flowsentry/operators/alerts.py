@@ -371,3 +371,24 @@ def purge_alerts(alerts: DataFrame, before: datetime | str | None) -> DataFrame:
     if before is None:
         return alerts.filter(F.lit(False))
     return alerts.filter(F.col("detected_at") >= ts_lit(before))
+
+
+def alerts_by_protocol(alerts: DataFrame, as_of=None) -> DataFrame:
+    """Alerts per canonical protocol (trimmed, lower-cased; null stays null) and severity,
+    with the share of all alerts up to AS_OF, busiest first."""
+    live = alerts.filter(up_to("detected_at", as_of))
+    proto = F.lower(F.trim(F.col("protocol")))
+    counts = live.groupBy(proto.alias("protocol"), "severity").agg(F.count(F.lit(1)).alias("count"))
+    total = live.agg(F.count(F.lit(1)).alias("__total"))
+    ranked = top_k(
+        attach_scalars(counts, total),
+        2**31 - 1,
+        [F.col("count").desc(), F.col("protocol").asc_nulls_last(), F.col("severity").asc_nulls_last()],
+    )
+    return ranked.select(
+        F.col("rank").cast("int"),
+        "protocol",
+        "severity",
+        "count",
+        round_half_up(F.lit(100.0) * F.col("count") / F.greatest(F.col("__total"), F.lit(1)), 2).alias("pct"),
+    )

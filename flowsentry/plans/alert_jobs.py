@@ -375,3 +375,18 @@ def threat_intelligence_report(spark: SparkSession, base: str) -> DataFrame:
     from flowsentry.plans.reports import threat_intelligence_report as build
 
     return build(spark, base, DEFAULT_AS_OF)
+
+
+def alerts_by_protocol(spark: SparkSession, base: str) -> DataFrame:
+    """Alert counts per canonical protocol and severity at the default AS_OF."""
+    return A.alerts_by_protocol(tables.alerts(spark, base), DEFAULT_AS_OF)
+
+
+ALERTS_BY_PROTOCOL_SQL = _sql("""
+WITH a AS (SELECT * FROM alert_log WHERE detected_at <= {A}),
+c AS (SELECT lower(trim(protocol)) AS protocol, severity, count(*) AS count FROM a GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, protocol ASC NULLS LAST, severity ASC NULLS LAST) AS INTEGER) AS rank,
+       protocol, severity, count,
+       floor(100.0::DOUBLE * count / greatest((SELECT count(*) FROM a), 1) * 100.0::DOUBLE + 0.5::DOUBLE) / 100.0::DOUBLE AS pct
+FROM c
+""")
