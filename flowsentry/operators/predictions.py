@@ -157,7 +157,11 @@ def with_usernames(predictions: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def predictions_with_users(predictions: DataFrame, users: DataFrame) -> DataFrame:
-    return with_usernames(predictions, users).select(
+    """Every prediction with its user's name. Users follow a power law over predictions,
+    so the user table is broadcast when its size allows (checked), keeping a heavy user
+    out of a single shuffle partition; larger user tables fall back to a shuffled join
+    that adaptive execution splits when skewed."""
+    return with_usernames(predictions, bounded_broadcast(users.select("id", "username"))).select(
         "id", "user_id", "username", "prediction_result", "prediction_time"
     )
 
