@@ -108,3 +108,33 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> st
         w = w.partitionBy(partition_by)
     w.parquet(path)
     return path
+
+
+def rewrite_alert_store(spark: SparkSession, alerts: DataFrame, before, out_path: str) -> dict:
+    """Retention: write the alerts detected at or after `before` (none when `before` is None)
+    as a new date-partitioned snapshot at `out_path`; the source is left untouched and the
+    prediction log (and counters derived from it) is not involved. Returns kept/dropped."""
+    kept = A.purge_alerts(alerts, before).withColumn("detected_date", utc_date("detected_at"))
+    kept.write.mode("errorifexists").partitionBy("detected_date").parquet(out_path)
+    total = alerts.count()
+    n_kept = kept.count()
+    return {"kept": n_kept, "dropped": total - n_kept}
+
+
+def apply_resolutions(spark: SparkSession, alerts: DataFrame, resolutions: DataFrame, out_path: str) -> dict:
+    """Write the alert table with resolutions merged as a new snapshot at `out_path`.
+
+    The resolution log itself is only read (it stays append-only). Returns the number of
+    alerts written and of resolution requests naming no stored alert.
+    """
+    merged = A.resolve_alerts(alerts, resolutions).withColumn("detected_date", utc_date("detected_at"))
+    merged.write.mode("errorifexists").partitionBy("detected_date").parquet(out_path)
+    unknown = A.unknown_resolutions(alerts, resolutions).count()
+    return {"alerts": merged.count(), "unknown_resolutions": unknown}
+
+
+def quarantine_rejected(rows: DataFrame, out_path: str) -> int:
+    """Write rejected upload lines (file, line number, reason) to a quarantine table."""
+    rejected = rows.filter(~F.col("valid")).select("file_path", "line_no", "reason")
+    rejected.write.mode("errorifexists").parquet(out_path)
+    return rejected.count()

@@ -59,3 +59,33 @@ def test_scored_csv_keeps_nulls_empty(spark, tmp_path):
     back = spark.read.option("header", True).csv(path).orderBy(F.col("id").cast("int")).collect()
     assert back[0]["top_features"] == '[{"feature":"sttl","importance":0.2}]'
     assert back[2]["prediction_time"] == "2026-03-03T00:00:01"
+
+
+def _alert_log(spark):
+    days = [datetime(2026, 3, d, 12, 0, 0, tzinfo=timezone.utc) for d in (10, 14, 15, 16)]
+    status = ["detected", "resolved", "detected", "detected"]
+    return spark.createDataFrame(
+        [(i + 1, "DoS", "High", "s", "d", "tcp", 0.5, 50.0, -0.5, "{}", t, st) for i, (t, st) in enumerate(zip(days, status))],
+        ALERT_SCHEMA,
+    )
+
+
+def test_retention_rewrite(spark, tmp_path):
+    alerts = _alert_log(spark)
+    cut = datetime(2026, 3, 15, tzinfo=timezone.utc)
+    once = sinks.rewrite_alert_store(spark, alerts, cut, str(tmp_path / "v1"))
+    assert once == {"kept": 2, "dropped": 2}
+    again = sinks.rewrite_alert_store(spark, spark.read.parquet(str(tmp_path / "v1")).drop("detected_date"), cut, str(tmp_path / "v2"))
+    assert again == {"kept": 2, "dropped": 0}
+    assert sinks.rewrite_alert_store(spark, alerts, None, str(tmp_path / "v3"))["kept"] == 0
+
+
+def test_apply_resolutions_snapshot(spark, tmp_path):
+    alerts = _alert_log(spark)
+    res = spark.createDataFrame(
+        [(1, T, None), (1, T, None), (77, T, 3)], "alert_id long, resolved_at timestamp, resolved_by long"
+    )
+    out = sinks.apply_resolutions(spark, alerts, res, str(tmp_path / "resolved"))
+    assert out == {"alerts": 4, "unknown_resolutions": 1}
+    back = {r["id"]: r["status"] for r in spark.read.parquet(str(tmp_path / "resolved")).collect()}
+    assert back == {1: "resolved", 2: "resolved", 3: "detected", 4: "detected"}
