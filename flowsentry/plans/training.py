@@ -313,11 +313,20 @@ def fit_random_forest(spark: SparkSession, base: str) -> DataFrame:
     return _evaluate(spark, base, random_forest_model(spark, base), "random_forest")
 
 
-def fit_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
-    """Hold-out quality of boosted trees with the main preset (the detector's classifier)."""
-    b = detector(spark, base)
+def fit_boosted_trees(spark: SparkSession, base: str, preset: str = "main") -> DataFrame:
+    """Hold-out quality of boosted trees.
+
+    The main preset is the detector's classifier (scaled inputs). The alternate preset
+    (depth 4, step 1.0, 600 rounds) is fitted on the unscaled coded features.
+    """
     prep = prepare(spark, base)
-    return metrics_row(with_vote(b.gbt.transform(prep.test)), "boosted_trees")
+    if preset == "main":
+        b = detector(spark, base)
+        return metrics_row(with_vote(b.gbt.transform(prep.test)), "boosted_trees")
+    raw = VectorAssembler(inputCols=list(FLOW_FEATURES), outputCol="raw_features", handleInvalid="keep")
+    train, test = raw.transform(prep.train), raw.transform(prep.test)
+    model = _cached_fit(spark, base, "boosted_trees_alternate", lambda: fit_gbt(train, ALTERNATE_PRESET, "raw_features"))
+    return metrics_row(with_vote(model.transform(test)), "boosted_trees_alternate")
 
 
 def fit_naive_bayes(spark: SparkSession, base: str) -> DataFrame:
