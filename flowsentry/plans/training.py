@@ -364,8 +364,29 @@ def fit_isolation_forest(spark: SparkSession, base: str) -> DataFrame:
 COMPARED = ["Logistic Regression", "Naive Bayes", "Decision Tree", "Random Forest", "XGBoost", "Isolation Forest"]
 
 
+def compare_fitted(spark: SparkSession, scored: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Tabulate accuracy and weighted precision, recall and F1 for any number of scored
+    test sets (each with `label` and `prediction`); is_best marks the most accurate, the
+    first listed on ties. Only one metrics row per model reaches the driver."""
+    parts = [metrics_row(df, name) for name, df in scored]
+    table = parts[0]
+    for p in parts[1:]:
+        table = table.unionByName(p)
+    rows = table.collect()
+    order = {name: i for i, (name, _) in enumerate(scored)}
+    rows.sort(key=lambda r: order[r["model"]])
+    best = max(range(len(rows)), key=lambda i: (rows[i]["accuracy"], -i))
+    return spark.createDataFrame(
+        [(r["model"], r["accuracy"], r["precision"], r["recall"], r["f1"], i == best) for i, r in enumerate(rows)],
+        "model string, accuracy double, precision double, recall double, f1_score double, is_best boolean",
+    )
+
+
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
-    """The six classifiers on one split: hold-out metrics and the most accurate model."""
+    """The six classifiers on one split: hold-out metrics and the most accurate model.
+
+    Any fitted MLlib classifier can join the comparison through `compare_fitted`.
+    """
     prep = prepare(spark, base)
     b = detector(spark, base)
     models = [
@@ -375,20 +396,12 @@ def compare_models(spark: SparkSession, base: str) -> DataFrame:
         ("Random Forest", random_forest_model(spark, base)),
         ("XGBoost", b.gbt),
     ]
-    parts = [metrics_row(with_vote(m.transform(prep.test)), name) for name, m in models]
+    scored = [(name, with_vote(m.transform(prep.test))) for name, m in models]
     forest_eval = IF.score_rows(prep.test.select("id", "label", *SCALED), b.forest, SCALED).withColumn(
         "prediction", F.when(F.col("anomaly_score") < F.lit(b.threshold), F.lit(1)).otherwise(F.lit(0))
     )
-    parts.append(metrics_row(forest_eval, "Isolation Forest"))
-    table = parts[0]
-    for p in parts[1:]:
-        table = table.unionByName(p)
-    rows = table.collect()  # six rows
-    best = max(range(len(rows)), key=lambda i: (rows[i]["accuracy"], -i))
-    out = spark.createDataFrame(
-        [(r["model"], r["accuracy"], r["precision"], r["recall"], r["f1"], i == best) for i, r in enumerate(rows)],
-        "model string, accuracy double, precision double, recall double, f1_score double, is_best boolean",
-    )
+    scored.append(("Isolation Forest", forest_eval))
+    out = compare_fitted(spark, scored)
     write_metrics_csv(spark, out)
     append_model_metrics(spark, out.withColumnRenamed("f1_score", "f1"))
     return out
