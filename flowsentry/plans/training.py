@@ -184,9 +184,25 @@ def _latest_complete(spark: SparkSession, folder: str) -> str | None:
 _BUNDLES: dict[str, Bundle] = {}
 
 
+# Iterative MLlib fits run several jobs per round; below this many rows per partition
+# the per-task overhead outweighs the parallelism, so small training sets are coalesced.
+ROWS_PER_TRAINING_PARTITION = 500_000
+
+
+def training_frame(train: DataFrame, features_col: str = "features") -> DataFrame:
+    """The columns a fit needs, with a double label and partitions sized by row count
+    (only ever coalesced down, so large inputs keep their parallelism)."""
+    frame = train.select(features_col, F.col("label").cast("double").alias("label"))
+    rows = frame.count()
+    wanted = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    if wanted < frame.rdd.getNumPartitions():
+        frame = frame.coalesce(wanted)
+    return frame
+
+
 def fit_gbt(train: DataFrame, preset: dict, features_col: str = "features") -> GBTClassificationModel:
     return GBTClassifier(featuresCol=features_col, labelCol="label", seed=SEED, **preset).fit(
-        train.withColumn("label", F.col("label").cast("double"))
+        training_frame(train, features_col)
     )
 
 
@@ -272,25 +288,25 @@ def logistic_model(spark, base):
     prep = prepare(spark, base)
     n = prep.train.count()
     est = LogisticRegression(maxIter=1000, regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False)
-    return _cached_fit(spark, base, "logistic", lambda: est.fit(prep.train.withColumn("label", F.col("label").cast("double"))))
+    return _cached_fit(spark, base, "logistic", lambda: est.fit(training_frame(prep.train)))
 
 
 def naive_bayes_model(spark, base):
     prep = prepare(spark, base)
     est = NaiveBayes(modelType="gaussian")
-    return _cached_fit(spark, base, "naive_bayes", lambda: est.fit(prep.train.withColumn("label", F.col("label").cast("double"))))
+    return _cached_fit(spark, base, "naive_bayes", lambda: est.fit(training_frame(prep.train)))
 
 
 def decision_tree_model(spark, base):
     prep = prepare(spark, base)
     est = DecisionTreeClassifier(maxDepth=30, impurity="gini", seed=SEED)
-    return _cached_fit(spark, base, "decision_tree", lambda: est.fit(prep.train.withColumn("label", F.col("label").cast("double"))))
+    return _cached_fit(spark, base, "decision_tree", lambda: est.fit(training_frame(prep.train)))
 
 
 def random_forest_model(spark, base):
     prep = prepare(spark, base)
     est = RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", impurity="gini", maxDepth=20, seed=SEED)
-    return _cached_fit(spark, base, "random_forest", lambda: est.fit(prep.train.withColumn("label", F.col("label").cast("double"))))
+    return _cached_fit(spark, base, "random_forest", lambda: est.fit(training_frame(prep.train)))
 
 
 def _evaluate(spark, base, model, name) -> DataFrame:
