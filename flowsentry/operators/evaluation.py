@@ -119,17 +119,16 @@ def detection_rate(scored: DataFrame, category: str = "attack_cat", label: str =
 def auc_by_group(scored: DataFrame, group: list[str], score: str = "score", label: str = "label") -> DataFrame:
     """Rank-sum AUC per group: P(random attack scores above random normal), ties count half.
 
-    Rows are first collapsed to (group, score) with positive and negative counts, then a
-    running count of negatives below each score gives each positive's wins. Only the
-    distinct scores of a group are sorted.
+    Rows are first collapsed to (group, score) with positive and negative counts; the
+    negatives below each score come from a distributed running sum over the sorted
+    scores, so no task has to hold a whole group.
     """
-    from pyspark.sql import Window
+    from flowsentry.operators.frames import running_sum_before
 
     per_score = scored.groupBy(*group, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
-    w = Window.partitionBy(*group).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    ranked = running_sum_before(per_score, group, [score], "neg", "neg_below")
     agg = ranked.groupBy(*group).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))).alias("wins"),
         F.sum("pos").alias("P"),

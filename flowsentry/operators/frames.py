@@ -68,3 +68,29 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
         .withColumn(rank_col, (F.col("__off") + F.col("__pos") + F.lit(1)).cast("long"))
         .drop(mono, "__pid", "__pos", "__off")
     )
+
+
+def running_sum_before(df: DataFrame, group: list[str], order: list[str], value: str, out: str) -> DataFrame:
+    """Per group, the sum of `value` over all rows that come strictly earlier in `order`.
+
+    Like `global_rank`, the rows are range-partitioned and sorted by (group, order); each
+    partition adds a local running sum to the totals of the earlier partitions of the
+    same group (a small table of partitions x groups), so no task holds a whole group.
+    Rows must be distinct in (group, order).
+    """
+    keys = [F.col(c) for c in group + order]
+    mono = "__mono"
+    ordered = df.orderBy(*keys).withColumn(mono, F.monotonically_increasing_id())
+    ordered = ordered.withColumn("__pid", (F.col(mono) / F.lit(2**33)).cast("long"))
+    local = Window.partitionBy("__pid", *group).orderBy(mono).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = ordered.withColumn("__local", F.coalesce(F.sum(value).over(local), F.lit(0)))
+    per_part = ordered.groupBy("__pid", *group).agg(F.sum(value).alias("__part"))
+    earlier = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.withColumn("__off", F.coalesce(F.sum("__part").over(earlier), F.lit(0))).select(
+        "__pid", *group, "__off"
+    )
+    return (
+        ordered.join(F.broadcast(offsets), ["__pid", *group])
+        .withColumn(out, F.col("__off") + F.col("__local"))
+        .drop(mono, "__pid", "__local", "__off")
+    )

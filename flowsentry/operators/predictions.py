@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions.common import epoch_seconds, round_half_up, up_to, utc_date
 from flowsentry.functions.rules import ATTACK, NORMAL, risk_band, risk_score
-from flowsentry.operators.frames import attach_scalars, bounded_broadcast, top_k
+from flowsentry.operators.frames import attach_scalars, bounded_broadcast, global_rank, top_k
 from flowsentry.schemas import FLOW_FEATURES, TOP_FEATURE_TYPE
 
 
@@ -201,9 +201,7 @@ def metrics_history(metrics: DataFrame, latest: bool = False) -> DataFrame:
     if latest:
         w = Window.partitionBy("model_name").orderBy(F.col("evaluation_date").desc(), F.col("id").desc())
         rows = rows.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1).drop("__n")
-    ranked = rows.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("evaluation_date").desc(), F.col("id").desc()))
-    )
+    ranked = global_rank(rows, [F.col("evaluation_date").desc(), F.col("id").desc()])
     return ranked.select(F.col("rank").cast("int"), "id", "model_name", *METRIC_COLUMNS, "evaluation_date")
 
 
