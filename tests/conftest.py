@@ -34,3 +34,29 @@ def norm(v):
 
 def rows_of(df):
     return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    def coarse(v):
+        if isinstance(v, float):
+            return round(v, 6)
+        if isinstance(v, tuple):
+            return tuple(coarse(x) for x in v)
+        return v
+
+    return repr(tuple(coarse(v) for v in row))
+
+
+def assert_rows_match(got: list, want: list) -> None:
+    """Row lists equal up to order, with floats compared at 1e-9 relative or absolute."""
+    assert len(got) == len(want)
+    for g, w in zip(sorted(got, key=_sort_key), sorted(want, key=_sort_key)):
+        assert _close(g, w), (g, w)
