@@ -123,3 +123,26 @@ def test_selection_paths_match_numpy(spark, monkeypatch):
     got_long = {r["prob"]: r["value"] for r in exact_quantiles(long, probs).collect()}
     for p in probs:
         assert abs(got_long[p] - np.quantile(a, p)) <= 1e-9 * max(1.0, abs(np.quantile(a, p)))
+
+
+def test_time_window_bounds(spark):
+    as_of = datetime(2026, 3, 30, 23, 59, 59, tzinfo=timezone.utc)
+    times = [
+        as_of - timedelta(hours=1),  # exactly one hour old
+        as_of - timedelta(hours=24),  # exactly a day old
+        as_of - timedelta(days=7),  # exactly a week old
+        as_of,  # at AS_OF
+        as_of + timedelta(seconds=1),  # after AS_OF: ignored everywhere
+    ]
+    rows = [("DoS", "s", "d", t) for t in times]
+    df = _alerts(spark, rows)
+    lvl = A.threat_level(df, as_of).first()
+    assert (lvl["h"], lvl["s"], lvl["o"]) == (2, 2, 4)  # lower bounds inclusive
+    sec = {r["component"]: r["n"] for r in A.security_score(df, as_of).collect()}
+    assert sec["recent"] == 1 and sec["unresolved"] == 4  # lower bounds exclusive
+    kpi = A.alert_kpis(df, as_of).first()
+    assert (kpi["total"], kpi["last_24h"]) == (4, 3)
+    rec = A.recommendations(df, spark.createDataFrame([], "attack_type string, severity string, mitigations array<string>"), as_of).first()
+    assert rec["count"] == 4 and rec["severity"] == "Medium"
+    heat = {(r["day"].isoformat(), r["hour"]): r["count"] for r in A.attack_heatmap(df, as_of).collect()}
+    assert sum(heat.values()) == 3 and heat[("2026-03-30", 23)] == 1
