@@ -128,7 +128,8 @@ def log_flow_batch(spark: SparkSession, base: str, store: str) -> dict:
         F.lit("XGBoost + Isolation Forest").alias("model_used"),
         F.col("event_time").alias("prediction_time"),
     ).withColumn("prediction_date", utc_date("prediction_time"))
-    written = sinks.append_once(spark, preds, f"{store}/predictions", "id", "prediction_date")
+    errors = F.count_if(F.col("prediction_result") == "Error").alias("errors")
+    written = sinks.append_once(spark, preds, f"{store}/predictions", "id", "prediction_date", [errors])
     alerts = scored.filter(F.col("prediction") == ATTACK).select(
         F.col("id").alias("alert_id"),
         "attack_type",
@@ -143,8 +144,7 @@ def log_flow_batch(spark: SparkSession, base: str, store: str) -> dict:
         F.lit("detected").alias("status"),
     )
     alerts_written = sinks.append_alerts(spark, alerts, f"{store}/alerts")
-    counts = written.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction_result") == "Error").alias("errors")).first()
-    return {"predictions": counts["n"], "errors": counts["errors"], "alerts": alerts_written.count()}
+    return {"predictions": written["rows"], "errors": written["errors"], "alerts": alerts_written["rows"]}
 
 
 def score_supervised(spark: SparkSession, base: str) -> DataFrame:

@@ -26,11 +26,13 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def append_once(spark: SparkSession, batch: DataFrame, path: str, key: str, date_col: str) -> DataFrame:
-    """Append rows of `batch` whose `key` is not yet stored; returns the rows written.
+def append_once(spark: SparkSession, batch: DataFrame, path: str, key: str, date_col: str, stats=()):
+    """Append rows of `batch` whose `key` is not yet stored; returns a Row with `rows`
+    written (plus any extra aggregate `stats` over the written rows).
 
     `batch` must carry `date_col`, the partition column. Only partitions holding the
-    batch's dates are read back for the anti-join.
+    batch's dates are read back for the anti-join. The written rows are kept only until
+    their counts are taken.
     """
     batch = batch.dropDuplicates([key])
     existing = _stored(spark, path)
@@ -40,9 +42,12 @@ def append_once(spark: SparkSession, batch: DataFrame, path: str, key: str, date
         fresh = batch.join(stored, [key, date_col], "left_anti")
     else:
         fresh = batch
-    fresh = fresh.cache()
-    fresh.write.mode("append").partitionBy(date_col).parquet(path)
-    return fresh
+    fresh = fresh.persist()
+    try:
+        fresh.write.mode("append").partitionBy(date_col).parquet(path)
+        return fresh.agg(F.count(F.lit(1)).alias("rows"), *stats).first()
+    finally:
+        fresh.unpersist()
 
 
 def prediction_store_rows(predictions: DataFrame) -> DataFrame:
@@ -52,12 +57,12 @@ def prediction_store_rows(predictions: DataFrame) -> DataFrame:
     return parsed_predictions(predictions)
 
 
-def append_predictions(spark: SparkSession, predictions: DataFrame, path: str) -> DataFrame:
+def append_predictions(spark: SparkSession, predictions: DataFrame, path: str):
     """Append logged predictions to the date-partitioned prediction store without duplicates."""
     return append_once(spark, prediction_store_rows(predictions), path, "id", "prediction_date")
 
 
-def append_alerts(spark: SparkSession, alerts: DataFrame, path: str, key: str = "alert_id") -> DataFrame:
+def append_alerts(spark: SparkSession, alerts: DataFrame, path: str, key: str = "alert_id"):
     """Append alert rows to the date-partitioned alert store without duplicates."""
     rows = alerts.withColumn("detected_date", utc_date("detected_at"))
     return append_once(spark, rows, path, key, "detected_date")
