@@ -403,15 +403,21 @@ def compare_models(spark: SparkSession, base: str) -> DataFrame:
 
     Any fitted MLlib classifier can join the comparison through `compare_fitted`.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     prep = prepare(spark, base)
     b = detector(spark, base)
-    models = [
-        ("Logistic Regression", logistic_model(spark, base)),
-        ("Naive Bayes", naive_bayes_model(spark, base)),
-        ("Decision Tree", decision_tree_model(spark, base)),
-        ("Random Forest", random_forest_model(spark, base)),
-        ("XGBoost", b.gbt),
+    fits = [
+        ("Logistic Regression", logistic_model),
+        ("Naive Bayes", naive_bayes_model),
+        ("Decision Tree", decision_tree_model),
+        ("Random Forest", random_forest_model),
     ]
+    # Independent fits are submitted from concurrent driver threads (as CrossValidator's
+    # parallelism does), so their small jobs overlap.
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        fitted = list(pool.map(lambda nf: (nf[0], nf[1](spark, base)), fits))
+    models = fitted + [("XGBoost", b.gbt)]
     scored = [(name, with_vote(m.transform(prep.test))) for name, m in models]
     forest_eval = IF.score_rows(prep.test.select("id", "label", *SCALED), b.forest, SCALED).withColumn(
         "prediction", F.when(F.col("anomaly_score") < F.lit(b.threshold), F.lit(1)).otherwise(F.lit(0))
@@ -460,7 +466,7 @@ def stratified_folds(df: DataFrame, folds: int, seed: int, label: str = "label")
 
 
 def cross_validate_auc(
-    spark: SparkSession, base: str, folds: int = 5, rounds: int = 100, patience: int = 10
+    spark: SparkSession, base: str, folds: int = 5, rounds: int = 100, patience: int = 10, parallelism: int = 5
 ) -> DataFrame:
     """Mean and deviation over folds of train and test AUC after each boosting round,
     cut at early stopping (no test-mean improvement for `patience` rounds)."""
@@ -471,12 +477,22 @@ def cross_validate_auc(
         StorageLevel.MEMORY_AND_DISK
     )
     preset = dict(MAIN_PRESET, maxIter=rounds)
-    curves = None
-    for f in range(folds):
+
+    def fit_fold(f: int):
         model = fit_gbt(data.filter(F.col("fold") != f), preset)
         path = f"{_bundle_dir(spark, base)}-cv-{f}-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
         model.write().save(path)
-        ens = TR.collect_ensemble(spark, path)
+        return TR.collect_ensemble(spark, path)
+
+    # The fold fits are independent; like CrossValidator(parallelism=...), they are
+    # submitted from concurrent driver threads so their jobs share the cluster.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(folds, parallelism)) as pool:
+        ensembles = list(pool.map(fit_fold, range(folds)))
+    curves = None
+    for f in range(folds):
+        ens = ensembles[f]
         part = F.when(F.col("fold") == f, F.lit("test")).otherwise(F.lit("train"))
         margins = TR.round_margins(data.withColumn("part", part), ens, SCALED, ["id", "label", "part"])
         auc = E.auc_by_group(margins, ["part", "round"], "margin", "label").withColumn("fold", F.lit(f))
