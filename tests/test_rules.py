@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from flowsentry.functions.common import round_half_up
-from flowsentry.functions.rules import attack_type_rule, fuse_verdict, risk_score, severity_of, threat_level_name
+from flowsentry.functions.rules import attack_type_rule, risk_score, severity_of, threat_level_name
 from flowsentry.operators import detection as D
 
 
