@@ -273,14 +273,48 @@ def append_model_metrics(spark: SparkSession, metrics: DataFrame) -> str:
 _MODELS: dict[tuple[str, str], object] = {}
 
 
+def _model_class(name: str):
+    from pyspark.ml.classification import (
+        DecisionTreeClassificationModel,
+        LogisticRegressionModel,
+        NaiveBayesModel,
+        RandomForestClassificationModel,
+    )
+
+    return {
+        "logistic": LogisticRegressionModel,
+        "naive_bayes": NaiveBayesModel,
+        "decision_tree": DecisionTreeClassificationModel,
+        "random_forest": RandomForestClassificationModel,
+        "boosted_trees_alternate": GBTClassificationModel,
+    }[name]
+
+
+def _latest_saved_model(spark: SparkSession, folder: str) -> str | None:
+    """The newest saved model under `folder` (MLlib writes its metadata last)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        files = spark.read.text(f"{folder}/*/metadata").select(F.input_file_name().alias("f")).distinct().collect()
+    except AnalysisException:
+        return None
+    paths = sorted({r["f"].rsplit("/metadata/", 1)[0] for r in files})
+    return paths[-1] if paths else None
+
+
 def _cached_fit(spark: SparkSession, base: str, name: str, fit):
-    """Fit once per table folder and model name; the model is also saved for reuse."""
+    """Fit once per table folder and model name; the model is saved under the work folder
+    and reloaded by later sessions instead of being refitted."""
     key = (_key(base), name)
     if key not in _MODELS:
-        model = fit()
-        path = f"{_bundle_dir(spark, base)}-{name}-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-        model.write().save(path)
-        _MODELS[key] = model
+        folder = f"{work_dir(spark)}/models/{_key(base)}/{name}"
+        saved = _latest_saved_model(spark, folder)
+        if saved is not None:
+            _MODELS[key] = _model_class(name).load(saved)
+        else:
+            model = fit()
+            model.write().save(f"{folder}/{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}")
+            _MODELS[key] = model
     return _MODELS[key]
 
 
