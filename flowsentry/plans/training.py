@@ -208,13 +208,23 @@ def fit_gbt(train: DataFrame, preset: dict, features_col: str = "features") -> G
 
 def fit_detector(spark: SparkSession, base: str, path: str) -> tuple[Bundle, DataFrame]:
     """Fit boosted trees and the isolation forest, evaluate both on the test part, save."""
+    from concurrent.futures import ThreadPoolExecutor
+
     prep = prepare(spark, base)
-    gbt = fit_gbt(prep.train, MAIN_PRESET)
-    nodes, psi = IF.fit_forest(prep.train.select("id", *SCALED), SCALED, FOREST_TREES, 256, SEED)
-    nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
-    forest = IF.collect_forest(nodes, psi)
-    train_scores = IF.score_rows(prep.train.select("id", *SCALED), forest, SCALED)
-    threshold = IF.outlier_threshold(train_scores, CONTAMINATION)
+
+    def fit_forest():
+        nodes, psi = IF.fit_forest(prep.train.select("id", *SCALED), SCALED, FOREST_TREES, 256, SEED)
+        nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
+        forest = IF.collect_forest(nodes, psi)
+        train_scores = IF.score_rows(prep.train.select("id", *SCALED), forest, SCALED)
+        return nodes, forest, IF.outlier_threshold(train_scores, CONTAMINATION)
+
+    # The two models are independent, so their jobs are submitted from two driver threads.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        gbt_job = pool.submit(fit_gbt, prep.train, MAIN_PRESET)
+        forest_job = pool.submit(fit_forest)
+        gbt = gbt_job.result()
+        nodes, forest, threshold = forest_job.result()
     bundle = Bundle(path, prep.codes, prep.scaler, gbt, forest, threshold)
     gbt_eval = with_vote(gbt.transform(prep.test))
     forest_eval = IF.score_rows(prep.test.select("id", "label", *SCALED), forest, SCALED).withColumn(
