@@ -39,10 +39,17 @@ def cooccurrence_counts(alerts: DataFrame, gap_seconds: int = 3599) -> DataFrame
     )
     day = F.floor(F.col("sec") / F.lit(DAY))
     offset = F.col("sec") - day * F.lit(DAY)
-    own = per_sec.withColumn("part", day).withColumn("own", F.lit(True))
-    nxt = per_sec.filter(offset >= DAY - gap_seconds).withColumn("part", day + 1).withColumn("own", F.lit(False))
-    prv = per_sec.filter(offset < gap_seconds).withColumn("part", day - 1).withColumn("own", F.lit(False))
-    framed = own.unionByName(nxt).unionByName(prv)
+    # Each per-second row belongs to its own day and, near a day edge, is copied into the
+    # neighbouring day as context; one explode makes the copies in a single pass.
+    copies = F.filter(
+        F.array(
+            F.struct(day.alias("part"), F.lit(True).alias("own")),
+            F.when(offset >= DAY - gap_seconds, F.struct((day + 1).alias("part"), F.lit(False).alias("own"))),
+            F.when(offset < gap_seconds, F.struct((day - 1).alias("part"), F.lit(False).alias("own"))),
+        ),
+        lambda c: c.isNotNull(),
+    )
+    framed = per_sec.select("*", F.explode(copies).alias("copy")).select("*", "copy.part", "copy.own").drop("copy")
     w = Window.partitionBy("source_ip", "part").orderBy("sec").rangeBetween(-gap_seconds, gap_seconds)
     with_frame = framed.select(
         "own", *[F.col(c) for c, _ in cols], *[F.sum(c).over(w).alias(c + "w") for c, _ in cols]
