@@ -146,3 +146,28 @@ def test_time_window_bounds(spark):
     assert rec["count"] == 4 and rec["severity"] == "Medium"
     heat = {(r["day"].isoformat(), r["hour"]): r["count"] for r in A.attack_heatmap(df, as_of).collect()}
     assert sum(heat.values()) == 3 and heat[("2026-03-30", 23)] == 1
+
+
+def test_running_sum_matches_pandas(spark):
+    from flowsentry.operators.frames import running_sum_before
+
+    rng = np.random.default_rng(11)
+    rows = [(str(g), float(s), int(v)) for g in range(3) for s, v in zip(rng.permutation(400), rng.integers(0, 9, 400))]
+    df = spark.createDataFrame(rows, "g string, s double, v long").repartition(6)
+    got = {(r["g"], r["s"]): r["before"] for r in running_sum_before(df, ["g"], ["s"], "v", "before").collect()}
+    import pandas as pd
+
+    pdf = pd.DataFrame(rows, columns=["g", "s", "v"]).sort_values(["g", "s"])
+    pdf["before"] = pdf.groupby("g")["v"].cumsum() - pdf["v"]
+    assert got == {(g, s): b for g, s, b in zip(pdf["g"], pdf["s"], pdf["before"])}
+
+
+def test_read_flows_fails_on_missing_column(spark, tmp_path):
+    import pytest
+
+    from flowsentry.sources.flows import MissingColumnError, read_flows
+
+    path = str(tmp_path / "flows.parquet")
+    spark.createDataFrame([(1, 0.5)], "id long, dur double").write.parquet(path)
+    with pytest.raises(MissingColumnError):
+        read_flows(spark, path)
