@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsentry.llm.frames import stored
+from flowsentry.operators.frames import bounded_broadcast
+
 SPACES = " \t\n\x0b\x0c\r"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -37,9 +40,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_documents: int
 
     holders = keys.groupBy("h1", "h2", "doc_id").agg(F.lit(1).alias("one")).groupBy("h1", "h2").agg(
         F.count("*").alias("documents"), F.max(F.struct("doc_id")).alias("keeper"))
-    repeated = holders.where(F.col("documents") >= min_documents).select("h1", "h2", "keeper")
+    repeated = stored(holders.where(F.col("documents") >= min_documents).select("h1", "h2", "keeper"))
     dropped = (
-        keys.join(repeated, ["h1", "h2"]).where(~F.struct("doc_id").eqNullSafe(F.col("keeper")))
+        keys.join(bounded_broadcast(repeated), ["h1", "h2"]).where(~F.struct("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("positions"))
         .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "positions")
     )
