@@ -15,7 +15,7 @@ from flowsentry.session import work_dir
 # Rows of one key that are compared within one task; larger groups are dealt out in pairs of parts.
 PART_ROWS = 1000
 # Rows that one slice of a running total holds on average.
-SLICE_ROWS = 50_000
+SLICE_ROWS = 10_000
 
 
 def stored(df: DataFrame) -> DataFrame:
