@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsentry.operators.frames import bounded_broadcast
 from flowsentry.session import work_dir
 
 # Rows of one key that are compared within one task; larger groups are dealt out in pairs of parts.
@@ -52,7 +53,7 @@ def running_total(df: DataFrame, group: str, value: Column, order: list[Column],
                            F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("shift"))
     within = Window.partitionBy("group", "slice").orderBy("hash", "order").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        rows.join(shifts, F.col("group").eqNullSafe(F.col("g")) & (F.col("slice") == F.col("s")))
+        rows.join(bounded_broadcast(stored(shifts)), F.col("group").eqNullSafe(F.col("g")) & (F.col("slice") == F.col("s")))
         .withColumn("before", F.col("shift") + F.coalesce(F.sum("value").over(within), F.lit(0)))
         .select("row.*", F.col("before").alias(out))
     )
