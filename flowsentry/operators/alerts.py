@@ -342,7 +342,7 @@ def export_rows(alerts: DataFrame, date_range: str | None = "7d", as_of=None) ->
     seconds = RANGE_SECONDS.get((date_range or "").lower())
     if seconds is not None:
         cond = cond & since("detected_at", as_of, seconds)
-    return global_rank(alerts.filter(cond), [F.col("detected_at").desc(), F.col("id").desc()])
+    return global_rank(alerts.filter(cond), ["detected_at", "id"])
 
 
 def resolve_alerts(alerts: DataFrame, resolutions: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def auc_by_group(scored: DataFrame, group: list[str], score: str = "score", labe
     per_score = scored.groupBy(*group, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
-    ranked = running_sum_before(per_score, group, [score], "neg", "neg_below")
+    ranked = running_sum_before(per_score, group, score, "neg", "neg_below")
     agg = ranked.groupBy(*group).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))).alias("wins"),
         F.sum("pos").alias("P"),

@@ -43,54 +43,53 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") ->
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Number every row of `df` from 1 in `order` without a single-partition window.
+def _value_buckets(df: DataFrame, column: str, bucket_rows: int) -> Column:
+    """A column that numbers ranges of `column` from 0 up, each of about `bucket_rows` rows.
 
-    The frame is range-partitioned and sorted; each row's position within its partition
-    comes from monotonically_increasing_id and the partition offsets from a small count
-    per partition.
+    The split points are found once and then are literals, so a row's bucket depends on its value
+    alone, however Spark lays out the data. Equal values share a bucket; null comes first.
     """
-    mono = "__mono"
-    ordered = df.orderBy(*order).withColumn(mono, F.monotonically_increasing_id())
-    pid = (F.col(mono) / F.lit(2**33)).cast("long")
-    pos = F.col(mono) % F.lit(2**33)
-    ordered = ordered.withColumn("__pid", pid).withColumn("__pos", pos)
-    counts = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.withColumn(
-        "__off",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("__pid", "__off")
-    return (
-        ordered.join(F.broadcast(offsets), "__pid")
-        .withColumn(rank_col, (F.col("__off") + F.col("__pos") + F.lit(1)).cast("long"))
-        .drop(mono, "__pid", "__pos", "__off")
-    )
+    value = F.col(column).cast("double")
+    n = df.count() // bucket_rows
+    if n == 0:
+        return F.lit(0)
+    splits = df.agg(F.percentile_approx(value, [k / (n + 1) for k in range(1, n + 1)], 10_000)).first()[0]
+    points = F.array(*[F.lit(x) for x in sorted(set(splits or []))]).cast("array<double>")
+    return F.when(value.isNull(), 0).otherwise(F.size(F.filter(points, lambda x: x < value)))
 
 
-def running_sum_before(df: DataFrame, group: list[str], order: list[str], value: str, out: str) -> DataFrame:
-    """Per group, the sum of `value` over all rows that come strictly earlier in `order`.
+def global_rank(df: DataFrame, order: list[str], rank_col: str = "rank", bucket_rows: int = 500_000) -> DataFrame:
+    """Number every row of `df` from 1, largest values of the `order` columns first.
 
-    Like `global_rank`, the rows are range-partitioned and sorted by (group, order); each
-    partition adds a local running sum to the totals of the earlier partitions of the
-    same group (a small table of partitions x groups), so no task holds a whole group.
-    Rows must be distinct in (group, order).
+    Rows are ranked within ranges of the first column, a number or time, and shifted by the sizes of
+    the ranges above, so no task sorts the whole table.
     """
-    keys = [F.col(c) for c in group + order]
-    mono = "__mono"
-    ordered = df.orderBy(*keys).withColumn(mono, F.monotonically_increasing_id())
-    ordered = ordered.withColumn("__pid", (F.col(mono) / F.lit(2**33)).cast("long"))
-    local = Window.partitionBy("__pid", *group).orderBy(mono).rowsBetween(Window.unboundedPreceding, -1)
-    ordered = ordered.withColumn("__local", F.coalesce(F.sum(value).over(local), F.lit(0)))
-    per_part = ordered.groupBy("__pid", *group).agg(F.sum(value).alias("__part"))
-    earlier = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("__off", F.coalesce(F.sum("__part").over(earlier), F.lit(0))).select(
-        "__pid", *group, "__off"
-    )
+    rows = df.withColumn("__bucket", _value_buckets(df, order[0], bucket_rows))
+    sizes = sorted((tuple(r) for r in rows.groupBy("__bucket").count().collect()), reverse=True)
+    shifts, total = [], 0
+    for bucket, size in sizes:
+        shifts += [F.lit(bucket), F.lit(total).cast("long")]
+        total += size
+    within = F.row_number().over(Window.partitionBy("__bucket").orderBy(*[F.col(c).desc() for c in order]))
+    above = F.create_map(*shifts)[F.col("__bucket")] if shifts else F.lit(0)
+    return rows.withColumn(rank_col, (within + above).cast("long")).drop("__bucket")
+
+
+def running_sum_before(df: DataFrame, group: list[str], order: str, value: str, out: str,
+                       bucket_rows: int = 500_000) -> DataFrame:
+    """Per group, the sum of `value` over all rows with a smaller `order` value.
+
+    Sums run within ranges of `order` and are shifted by the group's totals of the ranges before, so
+    no task has to hold a whole group. Rows must be distinct in (group, order).
+    """
+    rows = df.withColumn("__bucket", _value_buckets(df, order, bucket_rows))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*group, "__bucket").agg(F.sum(value).alias("__total"))
+    earlier = before.partitionBy(*group).orderBy("__bucket")
+    shifts = totals.select(*group, "__bucket", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__shift"))
+    within = before.partitionBy(*group, "__bucket").orderBy(order)
     return (
-        ordered.join(F.broadcast(offsets), ["__pid", *group])
-        .withColumn(out, F.col("__off") + F.col("__local"))
-        .drop(mono, "__pid", "__local", "__off")
+        rows.join(shifts, [*group, "__bucket"])
+        .withColumn(out, F.col("__shift") + F.coalesce(F.sum(value).over(within), F.lit(0)))
+        .drop("__bucket", "__shift")
     )

@@ -201,7 +201,7 @@ def metrics_history(metrics: DataFrame, latest: bool = False) -> DataFrame:
     if latest:
         w = Window.partitionBy("model_name").orderBy(F.col("evaluation_date").desc(), F.col("id").desc())
         rows = rows.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1).drop("__n")
-    ranked = global_rank(rows, [F.col("evaluation_date").desc(), F.col("id").desc()])
+    ranked = global_rank(rows, ["evaluation_date", "id"])
     return ranked.select(F.col("rank").cast("int"), "id", "model_name", *METRIC_COLUMNS, "evaluation_date")
 
 

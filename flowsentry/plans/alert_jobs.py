@@ -7,12 +7,17 @@ their stored names (DuckDB dialect); the tests compare both.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.functions.common import DEFAULT_AS_OF
 from flowsentry.operators import alerts as A
 from flowsentry.operators import graph as G
-from flowsentry.sources import tables
+from flowsentry.session import new_folder
+from flowsentry.sources import sinks, tables
+
+LOG = logging.getLogger(__name__)
 
 AS_OF_SQL = "TIMESTAMPTZ '2026-03-30 23:59:59+00'"
 
@@ -261,10 +266,11 @@ FROM attack_catalog c
 
 
 def resolve_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Alert statuses after merging the resolution log."""
-    return A.resolve_alerts(tables.alerts(spark, base), tables.resolutions(spark, base)).select(
-        "id", "status", "resolved_at"
-    )
+    """Merge the resolution log into the alerts, write the result as a new alert table and return its statuses."""
+    target = new_folder(spark, "alerts-resolved")
+    counts = sinks.apply_resolutions(spark, tables.alerts(spark, base), tables.resolutions(spark, base), target)
+    LOG.info("%(alerts)d alerts written, %(unknown_resolutions)d resolutions name unknown alerts", counts)
+    return spark.read.parquet(target).select("id", "status", "resolved_at")
 
 
 RESOLVE_ALERTS_SQL = _sql("""
@@ -279,8 +285,11 @@ PURGE_BEFORE = "2026-03-15T00:00:00+00:00"
 
 
 def purge_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Alerts kept by a retention cutoff of 2026-03-15 00:00 UTC."""
-    return A.purge_alerts(tables.alerts(spark, base), PURGE_BEFORE).select("id", "detected_at", "attack_type", "status")
+    """Write the alerts since 2026-03-15 00:00 UTC as the new alert table and return them."""
+    target = new_folder(spark, "alerts-kept")
+    counts = sinks.rewrite_alert_store(spark, tables.alerts(spark, base), PURGE_BEFORE, target)
+    LOG.info("%(kept)d alerts kept, %(dropped)d dropped", counts)
+    return spark.read.parquet(target).select("id", "detected_at", "attack_type", "status")
 
 
 PURGE_ALERTS_SQL = _sql("""
@@ -289,10 +298,10 @@ SELECT id, detected_at, attack_type, status FROM alert_log WHERE detected_at >=
 
 
 def export_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Rows of a seven-day export, newest first, with ISO timestamps."""
-    from flowsentry.sources.sinks import export_alert_rows
-
-    return export_alert_rows(spark, tables.alerts(spark, base), "7d", DEFAULT_AS_OF)
+    """Export seven days of alerts, newest first, as JSON lines and as CSV, and return the exported rows."""
+    rows = sinks.export_alert_rows(spark, tables.alerts(spark, base), "7d", DEFAULT_AS_OF)
+    written = sinks.write_alert_export(rows, new_folder(spark, "alert-export"))
+    return spark.read.schema(rows.schema).json(written["json"])
 
 
 EXPORT_ALERTS_SQL = _sql("""

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsentry.functions.common import DEFAULT_AS_OF
 from flowsentry.operators import predictions as P
 from flowsentry.plans.alert_jobs import _sql
-from flowsentry.sources import tables
+from flowsentry.session import new_folder
+from flowsentry.sources import sinks, tables
 
 def traffic_totals(spark: SparkSession, base: str) -> DataFrame:
     """Total, attack, normal and other predictions with the normal share."""
@@ -152,8 +153,11 @@ SELECT id, risk_score, CASE WHEN risk_score > 70 THEN 'High' WHEN risk_score > 4
 """)
 
 def append_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Alert rows derived from the logged Attack verdicts."""
-    return P.alerts_from_predictions(tables.predictions(spark, base))
+    """Append an alert for every logged Attack verdict to an alert store by date, and return what it holds."""
+    rows = P.alerts_from_predictions(tables.predictions(spark, base))
+    store = new_folder(spark, "alert-store")
+    sinks.append_alerts(spark, rows, store)
+    return _read_back(spark, store, rows)
 
 APPEND_ALERTS_SQL = _sql("""
 SELECT id AS alert_id, attack_type, severity, confidence, risk_score, anomaly_score, prediction_time AS detected_at,
@@ -165,14 +169,22 @@ FROM prediction_log WHERE prediction_result = 'Attack'
 """)
 
 def append_predictions(spark: SparkSession, base: str) -> DataFrame:
-    """The prediction log as stored: UTC date, parsed features and parsed top features."""
-    return P.parsed_predictions(tables.predictions(spark, base)).select(
-        "id", "prediction_date", "prediction_result", "features", "top_features"
-    )
+    """Append the prediction log to a store by UTC date, with parsed features, and return what it holds."""
+    store = new_folder(spark, "prediction-store")
+    sinks.append_predictions(spark, tables.predictions(spark, base), store)
+    rows = P.parsed_predictions(tables.predictions(spark, base))
+    return _read_back(spark, store, rows).select("id", "prediction_date", "prediction_result", "features", "top_features")
 
 def export_scored(spark: SparkSession, base: str) -> DataFrame:
-    """Detection results flattened for CSV export."""
-    return P.scored_export_rows(spark, tables.predictions(spark, base))
+    """Write the detection results as CSV with a header, and return the exported rows."""
+    rows = P.scored_export_rows(spark, tables.predictions(spark, base))
+    sinks.write_scored_csv(rows, new_folder(spark, "scored-export"))
+    return rows
+
+
+def _read_back(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame:
+    """A store's rows in the columns of `rows`; with nothing to append, no store was written."""
+    return spark.read.parquet(store).select(rows.columns) if not rows.isEmpty() else rows
 
 def monitoring_dashboard(spark: SparkSession, base: str) -> DataFrame:
     """Dashboard and monitor panels as one long table of (panel, item, metric, value) rows."""

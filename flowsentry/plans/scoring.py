@@ -8,6 +8,8 @@ severity and risk expressions. Nothing shuffles except the per-file summaries.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,13 @@ from flowsentry.operators import trees as TR
 from flowsentry.operators.quantiles import exact_quantiles
 from flowsentry.plans import training as T
 from flowsentry.schemas import CATEGORY_FEATURES, FLOW_FEATURES
+from flowsentry.session import new_folder
 from flowsentry.sources import requests as RQ
-from flowsentry.sources import tables
+from flowsentry.sources import sinks, tables
 from flowsentry.sources import uploads as U
 from flowsentry.sources.flows import distinct_flows, read_flow_table
 
+LOG = logging.getLogger(__name__)
 MAX_CATALOG = 10_000
 
 
@@ -101,50 +105,51 @@ def scored_flows(spark: SparkSession, base: str) -> DataFrame:
     return detect(rows, bundle, sev, ["id", "event_time", "user_id", "source_ip", "destination_ip", "protocol"])
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """`df` as a table in the shared work folder, so that the models run once however often it is read."""
+    target = new_folder(spark, name)
+    df.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def score_flow_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Verdict, confidence, attack type, severity, anomaly and risk for every flow."""
-    return scored_flows(spark, base).select(
-        "id", "prediction", "confidence", "attack_type", "severity", "anomaly_score", "risk_score"
-    )
+    """Verdict, confidence, attack type, severity, anomaly and risk for every flow.
+
+    The batch is also logged to a prediction store and an alert store of its own.
+    """
+    scored = _written(spark, scored_flows(spark, base), "scored-flows")
+    counts = log_scored(spark, scored, new_folder(spark, "flow-log"))
+    LOG.info("%(predictions)d predictions logged, %(errors)d of them errors, and %(alerts)d alerts", counts)
+    return scored.select("id", "prediction", "confidence", "attack_type", "severity", "anomaly_score", "risk_score")
 
 
 def log_flow_batch(spark: SparkSession, base: str, store: str) -> dict:
-    """Score the flows and log them: every row to the prediction store, Attack rows to the
-    alert store (both date-partitioned, idempotent); returns row counts."""
-    from flowsentry.sources import sinks
+    """Score the flows and log them to the stores under `store`; returns row counts."""
+    return log_scored(spark, _written(spark, scored_flows(spark, base), "scored-flows"), store)
 
-    scored = scored_flows(spark, base)
-    preds = scored.select(
-        "id",
-        "user_id",
-        F.col("prediction").alias("prediction_result"),
-        "attack_type",
-        "severity",
-        "confidence",
-        "xgboost_result",
-        "isolation_forest_result",
-        "anomaly_score",
-        "risk_score",
-        F.lit("XGBoost + Isolation Forest").alias("model_used"),
-        F.col("event_time").alias("prediction_time"),
+
+def prediction_rows(scored: DataFrame) -> DataFrame:
+    """Scored rows (id, user_id, event_time and the detector's columns) as the prediction store keeps them."""
+    return scored.select(
+        "id", "user_id", F.col("prediction").alias("prediction_result"), "attack_type", "severity", "confidence",
+        "xgboost_result", "isolation_forest_result", "anomaly_score", "risk_score",
+        F.lit("XGBoost + Isolation Forest").alias("model_used"), F.col("event_time").alias("prediction_time"),
     ).withColumn("prediction_date", utc_date("prediction_time"))
+
+
+def alert_rows(scored: DataFrame) -> DataFrame:
+    """The Attack rows of a scored batch as the alert store keeps them."""
+    return scored.filter(F.col("prediction") == ATTACK).select(
+        F.col("id").alias("alert_id"), "attack_type", "severity", "source_ip", "destination_ip", "protocol", "confidence",
+        "risk_score", "anomaly_score", F.col("event_time").alias("detected_at"), F.lit("detected").alias("status"))
+
+
+def log_scored(spark: SparkSession, scored: DataFrame, store: str) -> dict:
+    """Append every row to the prediction store and Attack rows to the alert store, each id once."""
     errors = F.count_if(F.col("prediction_result") == "Error").alias("errors")
-    written = sinks.append_once(spark, preds, f"{store}/predictions", "id", "prediction_date", [errors])
-    alerts = scored.filter(F.col("prediction") == ATTACK).select(
-        F.col("id").alias("alert_id"),
-        "attack_type",
-        "severity",
-        "source_ip",
-        "destination_ip",
-        "protocol",
-        "confidence",
-        "risk_score",
-        "anomaly_score",
-        F.col("event_time").alias("detected_at"),
-        F.lit("detected").alias("status"),
-    )
-    alerts_written = sinks.append_alerts(spark, alerts, f"{store}/alerts")
-    return {"predictions": written["rows"], "errors": written["errors"], "alerts": alerts_written["rows"]}
+    written = sinks.append_once(spark, prediction_rows(scored), f"{store}/predictions", "id", "prediction_date", [errors])
+    alerts = sinks.append_alerts(spark, alert_rows(scored), f"{store}/alerts")
+    return {"predictions": written["rows"], "errors": written["errors"], "alerts": alerts["rows"]}
 
 
 def score_supervised(spark: SparkSession, base: str) -> DataFrame:
@@ -219,17 +224,28 @@ def feature_importance(spark: SparkSession, base: str, kind: str = "gain", k: in
 
 
 def score_json_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Detection for every vector of every JSON request; malformed ones are Error."""
+    """Detection for every vector of every JSON request; malformed ones are Error.
+
+    Each vector is logged to a prediction store with the user who sent it and the time it arrived.
+    """
     bundle = T.detector(spark, base)
-    vectors = RQ.request_vectors(tables.flow_requests(spark, base))
+    requests = tables.flow_requests(spark, base)
+    vectors = RQ.request_vectors(requests)
     rows = vectors_to_columns(vectors.withColumn("features", F.coalesce("features", F.array_repeat(F.lit(None).cast("double"), 42))))
     sev = severity_map(tables.catalog(spark, base))
-    scored = detect(rows, bundle, sev, ["request_id", "vector_index", "user_id"])
+    scored = _written(spark, detect(rows, bundle, sev, ["request_id", "vector_index", "user_id"]), "scored-requests")
+    timed = scored.join(requests.select("request_id", F.col("received_at").alias("event_time")), "request_id")
+    logged = prediction_rows(timed.withColumn("id", F.concat_ws("-", "request_id", "vector_index")))
+    sinks.append_once(spark, logged, new_folder(spark, "request-log"), "id", "prediction_date")
     return scored.select("request_id", "vector_index", "prediction", "confidence", "attack_type", "severity")
 
 
 def analyze_uploads(spark: SparkSession, base: str) -> DataFrame:
-    """Per uploaded file: kind, valid and rejected rows, attacks and attack rate."""
+    """Per uploaded file: kind, valid and rejected rows, attacks and attack rate.
+
+    Scored feature rows are written as the tables predictions and alerts (Attack rows) of a new
+    folder, and rejected lines of both kinds as its table rejected, with the reason.
+    """
     lines = tables.upload_lines(spark, base)
     kinds = U.file_kinds(lines)
     feature_lines = U.lines_of_kind(lines, kinds, "features")
@@ -238,7 +254,12 @@ def analyze_uploads(spark: SparkSession, base: str) -> DataFrame:
     sev = severity_map(tables.catalog(spark, base))
     rows = U.read_feature_rows(feature_lines)
     valid = vectors_to_columns(rows.filter("valid"))
-    scored = detect(valid, bundle, sev, ["file_path", "line_no"])
+    target = new_folder(spark, "upload-log")
+    detect(valid, bundle, sev, ["file_path", "line_no"]).write.parquet(f"{target}/predictions")
+    scored = spark.read.parquet(f"{target}/predictions")
+    scored.filter(F.col("prediction") == ATTACK).write.parquet(f"{target}/alerts")
+    rejected_lines = rows.filter(~F.col("valid")).select("file_path", "line_no", "reason")
+    rejected_lines.unionByName(U.rejected_history_lines(history_lines)).write.parquet(f"{target}/rejected")
     feat = rows.groupBy("file_path").agg(
         F.count_if("valid").alias("valid_rows"), F.count_if(~F.col("valid")).alias("rejected_rows")
     ).join(

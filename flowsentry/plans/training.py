@@ -63,16 +63,19 @@ class Prepared:
         self.test = self.flows.filter(F.col("part") == "test")
 
 
-def _key(base: str) -> str:
-    return hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:16]
+def _key(spark: SparkSession, base: str) -> str:
+    """Names the models of a table folder; changes with its path and with any row of its flows."""
+    flows = read_flow_table(spark, base)
+    rows = flows.agg(F.count("*"), F.bit_xor(F.xxhash64(*flows.columns)), F.bit_xor(F.xxhash64(F.lit(1), "id", "received_at"))).first()
+    return hashlib.sha1(repr((os.path.abspath(base), *rows)).encode()).hexdigest()[:16]
 
 
 _PREPARED: dict[str, Prepared] = {}
 
 
 def prepare(spark: SparkSession, base: str) -> Prepared:
-    """Prepare the flow table under `base` for training (memoised per table folder)."""
-    key = _key(base)
+    """Prepare the flow table under `base` for training (memoised while the table stays the same)."""
+    key = _key(spark, base)
     if key in _PREPARED:
         return _PREPARED[key]
     flows = distinct_flows(read_flow_table(spark, base))
@@ -132,7 +135,7 @@ class Bundle:
 
 
 def _bundle_dir(spark: SparkSession, base: str) -> str:
-    return f"{work_dir(spark)}/bundles/{_key(base)}"
+    return f"{work_dir(spark)}/bundles/{_key(spark, base)}"
 
 
 def _write_small(spark: SparkSession, rows: list, schema: str, path: str) -> None:
@@ -241,7 +244,7 @@ def fit_detector(spark: SparkSession, base: str, path: str) -> tuple[Bundle, Dat
 
 def detector(spark: SparkSession, base: str) -> Bundle:
     """The detector bundle for the flows under `base`: loaded if saved, else trained."""
-    key = _key(base)
+    key = _key(spark, base)
     if key in _BUNDLES:
         return _BUNDLES[key]
     folder = _bundle_dir(spark, base)
@@ -250,16 +253,17 @@ def detector(spark: SparkSession, base: str) -> Bundle:
         _BUNDLES[key] = load_bundle(spark, saved)
     else:
         path = f"{folder}/{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-        _BUNDLES[key], _ = fit_detector(spark, base, path)
+        _BUNDLES[key], metrics = fit_detector(spark, base, path)
+        append_model_metrics(spark, metrics.withColumnRenamed("model_name", "model"))
     return _BUNDLES[key]
 
 
 def train_detector(spark: SparkSession, base: str) -> DataFrame:
-    """Train (or reload) the detector and report its hold-out metrics per model."""
-    b = detector(spark, base)
-    metrics = spark.read.parquet(f"{b.path}/metrics")
-    append_model_metrics(spark, metrics.withColumnRenamed("model_name", "model"))
-    return metrics
+    """Hold-out metrics of the detector, which is trained unless a bundle for these very flows is saved.
+
+    Training appends the metrics to the model-metrics store; reading them again does not.
+    """
+    return spark.read.parquet(f"{detector(spark, base).path}/metrics")
 
 
 def append_model_metrics(spark: SparkSession, metrics: DataFrame) -> str:
@@ -315,9 +319,9 @@ def _latest_saved_model(spark: SparkSession, folder: str) -> str | None:
 def _cached_fit(spark: SparkSession, base: str, name: str, fit):
     """Fit once per table folder and model name; the model is saved under the work folder
     and reloaded by later sessions instead of being refitted."""
-    key = (_key(base), name)
+    key = (_key(spark, base), name)
     if key not in _MODELS:
-        folder = f"{work_dir(spark)}/models/{_key(base)}/{name}"
+        folder = f"{work_dir(spark)}/models/{_key(spark, base)}/{name}"
         saved = _latest_saved_model(spark, folder)
         if saved is not None:
             _MODELS[key] = _model_class(name).load(saved)

@@ -8,6 +8,7 @@ laptop) without that setting gets a fresh temporary folder, set as its checkpoin
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,11 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder under the shared work folder that nothing has been written to yet."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 _SHIPPED: set[int] = set()
 
 

@@ -74,9 +74,37 @@ def test_exact_quantiles_match_numpy(spark):
 def test_global_rank_matches_sort(spark):
     rows = [(i, (i * 7919) % 101) for i in range(500)]
     df = spark.createDataFrame(rows, "id long, k long").repartition(7)
-    ranked = global_rank(df, [F.col("k").desc(), F.col("id").desc()]).collect()
     expect = sorted(rows, key=lambda r: (-r[1], -r[0]))
-    assert [(r["id"]) for r in sorted(ranked, key=lambda r: r["rank"])] == [r[0] for r in expect]
+    for bucket_rows in (40, 1000):
+        ranked = global_rank(df, ["k", "id"], bucket_rows=bucket_rows).collect()
+        assert sorted((r["rank"], r["id"]) for r in ranked) == [(k + 1, r[0]) for k, r in enumerate(expect)]
+
+
+def test_global_rank_keeps_every_row_of_a_large_table(spark):
+    df = spark.range(300_000).select("id", (F.col("id") * 7919 % 2_600_000).alias("k"), F.repeat(F.lit("x"), 50).alias("text"))
+    for adaptive in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        try:
+            ranks = global_rank(df, ["k", "id"], bucket_rows=20_000).agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        assert tuple(ranks) == (300_000, 1, 300_000)
+
+
+def test_auc_of_many_groups_matches_numpy(spark):
+    from flowsentry.operators.evaluation import auc_by_group
+
+    chance = np.random.default_rng(3)
+    scores, labels = chance.random((100, 7500)).round(4), chance.integers(0, 2, 7500)
+    rows = [(g, float(x), int(y)) for g in range(100) for x, y in zip(scores[g], labels)]
+    import pandas as pd
+
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["round", "score", "label"])).repartition(8)
+    got = {r["round"]: r["auc"] for r in auc_by_group(df, ["round"]).collect()}
+    for g in range(100):
+        ranks = pd.Series(scores[g]).rank().to_numpy()
+        n = labels.sum()
+        assert abs(got[g] - (ranks[labels == 1].sum() - n * (n + 1) / 2) / n / (7500 - n)) < 1e-9
 
 
 def test_empty_log_gives_minimal_threat_and_secure_recommendation(spark):
@@ -154,7 +182,7 @@ def test_running_sum_matches_pandas(spark):
     rng = np.random.default_rng(11)
     rows = [(str(g), float(s), int(v)) for g in range(3) for s, v in zip(rng.permutation(400), rng.integers(0, 9, 400))]
     df = spark.createDataFrame(rows, "g string, s double, v long").repartition(6)
-    got = {(r["g"], r["s"]): r["before"] for r in running_sum_before(df, ["g"], ["s"], "v", "before").collect()}
+    got = {(r["g"], r["s"]): r["before"] for r in running_sum_before(df, ["g"], "s", "v", "before", 100).collect()}
     import pandas as pd
 
     pdf = pd.DataFrame(rows, columns=["g", "s", "v"]).sort_values(["g", "s"])
