@@ -35,6 +35,14 @@ def sampled(df: DataFrame, rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(F.lit(11), *df.columns), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """The texts of `docs` that have a label, or a pseudo-random part of about `rows` of them.
+
+    Labels are drawn before the texts are read, so that the join ships a bounded table and moves no text.
+    """
+    return docs.join(F.broadcast(sampled(labels, rows)), "doc_id")
+
+
 def running_total(df: DataFrame, group: str, value: Column, order: list[Column], out: str) -> DataFrame:
     """Add `out`: the sum of `value` over the rows of the same group that come before the row.
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.llm import host_rules, jaccard, licenses, lines, mixing, packing, passages, toxicity, vectors
+from flowsentry.llm.frames import labelled_texts
 from flowsentry.sources.tables import read_table
 
 
@@ -38,8 +39,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document; every fifth document by checksum is never learned from."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = held_out_fold(5, 0)
-    known = docs.join(read_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id").where(~held_out)
-    model = toxicity.fit(known)
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(F.col("toxic").isNotNull() & ~held_out)
+    model = toxicity.fit(labelled_texts(docs, labels, toxicity.TRAINING_ROWS))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted())
 
 
@@ -65,8 +66,8 @@ def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document; every third document by checksum is never learned from."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = held_out_fold(3, 1)
-    known = docs.join(read_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id").where(~held_out)
-    model = passages.fit(known)
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality").where(F.col("quality").isNotNull() & ~held_out)
+    model = passages.fit(labelled_texts(docs, labels, passages.TRAINING_ROWS))
     return passages.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted())
 
 
