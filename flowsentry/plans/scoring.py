@@ -240,6 +240,32 @@ def score_json_requests(spark: SparkSession, base: str) -> DataFrame:
     return scored.select("request_id", "vector_index", "prediction", "confidence", "attack_type", "severity")
 
 
+def rescore_history(spark: SparkSession, base: str) -> DataFrame:
+    """Score every logged prediction again with the current bundle and tell whose verdict changes.
+
+    The new results are written as a table of their own, partitioned by prediction date; the log
+    itself is only read. Features that are not a JSON array of 42 finite numbers become Error.
+    """
+    bundle = T.detector(spark, base)
+    log = tables.predictions(spark, base).select(
+        "id", F.col("prediction_result").alias("old_result"), utc_date("prediction_time").alias("prediction_date"), "features_data")
+    numbers = F.from_json("features_data", "array<double>")
+    usable = (F.size(numbers) == len(FLOW_FEATURES)) & ~F.col("features_data").contains('"') & F.forall(
+        numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    valid = F.coalesce(usable, F.lit(False))
+    nothing = F.array_repeat(F.lit(None).cast("double"), len(FLOW_FEATURES))
+    rows = vectors_to_columns(log.select("id", "old_result", "prediction_date", valid.alias("valid"),
+                                         F.when(valid, numbers).otherwise(nothing).alias("features")))
+    scored = detect(rows, bundle, severity_map(tables.catalog(spark, base)), ["id", "old_result", "prediction_date"])
+    target = new_folder(spark, "rescored")
+    scored.withColumnRenamed("prediction", "new_result").withColumn(
+        "changed", ~F.col("old_result").eqNullSafe(F.col("new_result"))).write.partitionBy("prediction_date").parquet(target)
+    table = spark.read.parquet(target)
+    for row in table.groupBy("old_result", "new_result").count().collect():
+        LOG.info("%s -> %s: %d predictions", *row)
+    return table.select("id", "old_result", "new_result", "confidence", "attack_type", "severity", "anomaly_score", "risk_score", "changed")
+
+
 def analyze_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Per uploaded file: kind, valid and rejected rows, attacks and attack rate.
 
