@@ -99,12 +99,15 @@ def _select(values: DataFrame, bounds: list[tuple], group: str) -> DataFrame:
     joined = values.join(b, group)
     below = joined.groupBy(group, "prob").agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
     band = joined.filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-    w = Window.partitionBy(group, "prob").orderBy("value")
-    ranked = band.withColumn("pos", F.row_number().over(w) - 1).join(below, [group, "prob"])
-    ranked = ranked.withColumn("pos", F.col("pos") + F.col("below"))
-    picked = ranked.filter((F.col("pos") == F.col("k0")) | (F.col("pos") == F.col("k1"))).groupBy(group, "prob").agg(
-        F.max(F.when(F.col("pos") == F.col("k0"), F.col("value"))).alias("v0"),
-        F.max(F.when(F.col("pos") == F.col("k1"), F.col("value"))).alias("v1"),
+    # Equal values are counted first, so a value that fills most of a column is one row.
+    counted = band.groupBy(group, "prob", "value", "k0", "k1", "frac").agg(F.count("*").alias("n"))
+    up_to_value = Window.partitionBy(group, "prob").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("seen", F.sum("n").over(up_to_value)).join(below, [group, "prob"])
+    last = F.col("below") + F.col("seen") - 1
+    first = last - F.col("n") + 1
+    picked = ranked.groupBy(group, "prob").agg(
+        F.max(F.when(F.col("k0").between(first, last), F.col("value"))).alias("v0"),
+        F.max(F.when(F.col("k1").between(first, last), F.col("value"))).alias("v1"),
         F.first("frac").alias("frac"),
     )
     value = F.when(F.col("frac") == 0, F.col("v0")).otherwise(F.col("v0") + (F.col("v1") - F.col("v0")) * F.col("frac"))
@@ -203,11 +206,14 @@ def _pick(df: DataFrame, columns: list[str], targets: list[tuple], values: dict)
     offset = F.element_at(F.array(*[F.lit(b) for b in below]), F.col("t") + 1)
     k0 = F.element_at(F.array(*[F.lit(x[4]) for x in targets]), F.col("t") + 1)
     k1 = F.element_at(F.array(*[F.lit(x[5]) for x in targets]), F.col("t") + 1)
-    ranked = band.withColumn("pos", offset + F.row_number().over(Window.partitionBy("t").orderBy("v")) - 1)
-    picked = ranked.filter((F.col("pos") == k0) | (F.col("pos") == k1)).select("t", "pos", "v").collect()
+    up_to_value = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = band.groupBy("t", "v").agg(F.count("*").alias("n")).withColumn("last", offset + F.sum("n").over(up_to_value) - 1)
+    ranked = ranked.withColumn("first", F.col("last") - F.col("n") + 1)
+    picked = ranked.filter(k0.between(F.col("first"), F.col("last")) | k1.between(F.col("first"), F.col("last"))).collect()
     found: dict = {}
     for r in picked:
-        found.setdefault(r["t"], {})[r["pos"]] = r["v"]
+        own = found.setdefault(r["t"], {})
+        own.update({k: r["v"] for k in targets[r["t"]][4:6] if r["first"] <= k <= r["last"]})
     missing = []
     for t, (i, j, lo, hi, k0v, k1v, frac) in enumerate(targets):
         got = found.get(t, {})

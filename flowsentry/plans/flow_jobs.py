@@ -191,12 +191,7 @@ def split_flows(spark: SparkSession, base: str) -> DataFrame:
 
 def standardize(spark: SparkSession, base: str) -> DataFrame:
     """Z-scores of the numeric features, with the whole table as the training part."""
-    from pyspark import StorageLevel
-
-    # Two passes (fit, then transform) read the deduplicated flows: keep them once
-    # instead of shuffling the table for duplicates twice.
     flows = distinct_flows(read_flow_table(spark, base)).select("id", *NUMERIC_FEATURES)
-    flows = flows.persist(StorageLevel.MEMORY_AND_DISK)
     scaler = PR.fit_scaler(flows, NUMERIC_FEATURES)
     return PR.standardize_long(flows, scaler)
 

@@ -199,11 +199,8 @@ def shap_summary(spark: SparkSession, base: str) -> DataFrame:
     SHAP with the feature value."""
     from flowsentry.operators.frames import top_k
 
-    from pyspark import StorageLevel
-
-    # Several passes read the SHAP rows (moments, then the quantile selection), so they are
-    # computed once and kept.
-    shap = shap_values(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    # Several passes read the SHAP rows: moments, then the quantile selection.
+    shap = _written(spark, shap_values(spark, base), "shap-values")
     stats = shap.groupBy("feature").agg(
         F.avg(F.abs("shap")).alias("mean_abs"),
         F.covar_pop(F.when(F.col("value").isNotNull(), F.col("shap")), F.col("value")).alias("value_cov"),

@@ -66,6 +66,14 @@ def test_importance_is_ranked(spark, folder):
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
 
 
+def test_shap_summary_describes_the_shap_values(spark, folder):
+    rows = scoring.shap_values(spark, folder)
+    means = {r["feature"]: r["m"] for r in rows.groupBy("feature").agg(F.avg(F.abs("shap")).alias("m")).collect()}
+    summary = scoring.shap_summary(spark, folder).collect()
+    assert [r["rank"] for r in summary] == list(range(1, len(means) + 1))
+    assert all(abs(r["mean_abs"] - means[r["feature"]]) < 1e-9 and r["shap_q05"] <= r["shap_q95"] for r in summary)
+
+
 def test_new_flows_mean_another_detector(spark, folder, tmp_path):
     flows = spark.read.parquet(f"{folder}/flow_records.parquet")
     keys = set()

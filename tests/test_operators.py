@@ -199,3 +199,17 @@ def test_read_flows_fails_on_missing_column(spark, tmp_path):
     spark.createDataFrame([(1, 0.5)], "id long, dur double").write.parquet(path)
     with pytest.raises(MissingColumnError):
         read_flows(spark, path)
+
+
+def test_quantiles_of_a_column_that_is_mostly_one_value(spark, monkeypatch):
+    from flowsentry.operators import quantiles as Q
+
+    monkeypatch.setattr(Q, "EXACT_AGGREGATE_MAX", 10)
+    values = [0.0] * 4000 + [float(x) for x in np.random.default_rng(5).integers(-20, 60, 300)]
+    df = spark.createDataFrame([(x,) for x in values], "a double").repartition(5)
+    probs = [0.01, 0.5, 0.95, 0.97]
+    wide = {r["prob"]: r["value"] for r in Q.column_quantiles(df, ["a"], probs)[0].collect()}
+    long = df.selectExpr("'a' AS feature", "a AS value")
+    tall = {r["prob"]: r["value"] for r in exact_quantiles(long, probs).collect()}
+    for p in probs:
+        assert abs(wide[p] - np.quantile(values, p)) < 1e-9 and abs(tall[p] - np.quantile(values, p)) < 1e-9
