@@ -8,7 +8,7 @@ difference is at most (a + b) / 7. It is used twice:
 * Cells of 64 bits are join keys. With one cell more than the largest difference of a size band,
   two linked sets agree in at least one cell (pigeonhole). Small sets are cut into cells several
   times over, and of large ones a fixed number of cells is used: at the very limit of 0.75 each
-  used cell agrees with a chance of more than a third, so one linked pair in some 10,000 shares
+  used cell agrees with a chance of more than a third, so about one linked pair in a billion shares
   none, and pairs above the limit far fewer.
 * Cells of one bit are a filter. Groups that share a key are compared by the Hamming distance of
   their bit sketches, which only drops pairs that cannot be linked.
@@ -33,7 +33,7 @@ from flowsentry.session import ship_package
 
 SHINGLE_WORDS = 5
 # Join keys of a set in each of its size bands.
-KEYS = 24
+KEYS = 48
 
 _SIGNATURE = "id long, n_shingles long, mark1 long, mark2 long, keys array<long>, sketch binary"
 

@@ -28,7 +28,7 @@ MIN_COSINE = 0.9
 STEP = 2.0
 # Unrelated vectors that a bucket holds on average, and the chance to miss a pair at the least cosine.
 BUCKET_ROWS = 128
-MISS = 0.01
+MISS = 0.001
 
 
 def _same_step(distance: float) -> float:
