@@ -5,38 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsentry.operators.frames import top_k
+from flowsentry.operators.frames import bounded_broadcast, top_k
 
 DAY = 86400
 
 
-def _type_columns(types: list) -> list[tuple[str, object]]:
-    return [(f"__c{i}", t) for i, t in enumerate(types)]
-
-
 def cooccurrence_counts(alerts: DataFrame, gap_seconds: int = 3599) -> DataFrame:
     """Ordered type-pair counts of distinct alerts from one source at most `gap_seconds` apart.
 
-    Plan: alerts are pre-aggregated to one row per (source, second) holding a count per
-    type, so a burst from one noisy source collapses before any window runs. Each
+    Plan: alerts are pre-aggregated to one row per (source, second) that lists its types with
+    their counts, so a burst from one noisy source collapses before any window runs. Each
     source's rows are then cut into UTC days; rows within `gap_seconds` of a day edge are
-    copied into the neighbouring day as context, so every window partition is one
-    (source, day) however busy the source is. A range window sums the per-type counts in
-    [t - gap, t + gap]; a row of type A with c alerts adds c * W_B pairs to (A, B), less c
-    for the pairs of an alert with itself when A = B.
+    copied into the neighbouring day as context. For every type B that a source shows on a
+    day, a range window counts the alerts of type B in [t - gap, t + gap], so a window partition
+    is one (source, day, type) however busy the source is. A second with c alerts of type A adds
+    c times that count to (A, B), less c for the pairs of an alert with itself when A = B.
     """
     if gap_seconds >= DAY:
         raise ValueError("gap_seconds must be shorter than a day")
     keyed = alerts.filter(F.col("source_ip").isNotNull()).select(
-        "source_ip", F.unix_seconds("detected_at").alias("sec"), "attack_type"
-    )
-    # The type vocabulary is a small aggregate (one row per distinct type).
-    types = [r[0] for r in keyed.select("attack_type").distinct().collect()]
-    types.sort(key=lambda t: (t is None, t or ""))
-    cols = _type_columns(types)
-    per_sec = keyed.groupBy("source_ip", "sec").agg(
-        *[F.count_if(F.col("attack_type").eqNullSafe(F.lit(t))).alias(c) for c, t in cols]
+        "source_ip", F.unix_seconds("detected_at").alias("sec"), F.col("attack_type").alias("type")
     )
+    per_type = keyed.groupBy("source_ip", "sec", "type").agg(F.count(F.lit(1)).alias("n"))
+    per_sec = per_type.groupBy("source_ip", "sec").agg(F.collect_list(F.struct("type", "n")).alias("here"))
     day = F.floor(F.col("sec") / F.lit(DAY))
     offset = F.col("sec") - day * F.lit(DAY)
     # Each per-second row belongs to its own day and, near a day edge, is copied into the
@@ -49,33 +40,15 @@ def cooccurrence_counts(alerts: DataFrame, gap_seconds: int = 3599) -> DataFrame
         ),
         lambda c: c.isNotNull(),
     )
-    framed = per_sec.select("*", F.explode(copies).alias("copy")).select("*", "copy.part", "copy.own").drop("copy")
-    w = Window.partitionBy("source_ip", "part").orderBy("sec").rangeBetween(-gap_seconds, gap_seconds)
-    with_frame = framed.select(
-        "own", *[F.col(c) for c, _ in cols], *[F.sum(c).over(w).alias(c + "w") for c, _ in cols]
-    ).filter("own")
-    sums = []
-    for ca, ta in cols:
-        for cb, tb in cols:
-            expr = F.col(ca) * F.col(cb + "w")
-            if ca == cb:
-                expr = expr - F.col(ca)
-            sums.append(F.sum(expr).alias(f"{ca}_{cb}"))
-    if not sums:
-        return keyed.sparkSession.createDataFrame([], "type_a string, type_b string, count bigint")
-    totals = with_frame.agg(*sums)
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(ta).cast("string").alias("type_a"),
-                F.lit(tb).cast("string").alias("type_b"),
-                F.col(f"{ca}_{cb}").cast("long").alias("count"),
-            )
-            for ca, ta in cols
-            for cb, tb in cols
-        ]
-    )
-    return totals.select(F.inline(pairs)).filter(F.col("count") > 0)
+    framed = per_sec.select("*", F.explode(copies).alias("copy")).select("source_ip", "sec", "here", "copy.part", "copy.own")
+    seen = framed.select("source_ip", "part", F.explode("here.type").alias("type_b")).distinct()
+    of_type_b = F.filter("here", lambda x: x["type"].eqNullSafe(F.col("type_b")))
+    w = Window.partitionBy("source_ip", "part", "type_b").orderBy("sec").rangeBetween(-gap_seconds, gap_seconds)
+    near = framed.join(seen, ["source_ip", "part"]).withColumn("near", F.sum(F.coalesce(F.get(of_type_b, 0)["n"], F.lit(0))).over(w))
+    pairs = near.filter("own").select(F.inline("here").alias("type_a", "n"), "type_b", "near")
+    itself = F.when(F.col("type_a").eqNullSafe(F.col("type_b")), 1).otherwise(0)
+    counts = pairs.groupBy("type_a", "type_b").agg(F.sum(F.col("n") * (F.col("near") - itself)).alias("count"))
+    return counts.filter(F.col("count") > 0)
 
 
 def attack_cooccurrence(alerts: DataFrame, gap_seconds: int = 3599, k: int = 20) -> DataFrame:
@@ -140,15 +113,15 @@ def topology_edges(alerts: DataFrame, k: int = 30) -> DataFrame:
 def topology_nodes(alerts: DataFrame, edges: DataFrame) -> DataFrame:
     """For each endpoint of `edges`: alerts sent and received over the whole log, and its role.
 
-    The endpoint set is at most twice the number of edges, so it is broadcast to
-    semi-join the log before counting.
+    The endpoint set is at most twice the number of edges, so it is normally
+    broadcast to semi-join the log before counting.
     """
     ends = (
         edges.select(F.col("source_ip").alias("ip"))
         .union(edges.select(F.col("destination_ip").alias("ip")))
         .distinct()
     )
-    small = F.broadcast(ends)
+    small = bounded_broadcast(ends)
     out_c = (
         alerts.join(small, alerts["source_ip"] == small["ip"], "left_semi")
         .groupBy(F.col("source_ip").alias("ip"))

@@ -1,5 +1,5 @@
 """Operators for investigating alerts: bursts per source, evidence from flows, response times, a
-report per attacked host, and the verdicts of each model version."""
+report per attacked host, the verdicts of each model version, and the drift of feature values."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.common import since, ts_lit, up_to, utc_date
+from flowsentry.operators.frames import running_sum_before
 
 HOUR = 3_600_000_000
 DAY = 24 * HOUR
@@ -126,3 +127,34 @@ def host_security_report(alerts: DataFrame, as_of=None) -> DataFrame:
     return hosts.withColumn("score", score).select(
         "destination_ip", "score", grade.alias("grade"), F.col("top.attack_type").alias("top_type"), count.alias("top_count"),
         F.when(F.col("top").isNotNull(), priority).alias("priority"), F.col("expected").alias("expected_attacks"))
+
+
+def feature_drift(trained: DataFrame, served: DataFrame) -> DataFrame:
+    """Compare the feature values served on each day with the training values.
+
+    Both tables count distinct values: `trained` by feature and value, `served` by day, feature and
+    value, each with the count n. `drift` is the largest difference between the shares of training
+    and of served values up to any number (the Kolmogorov-Smirnov distance). The served share only
+    changes at served values and the training share only grows, so it is enough to look at each served
+    value and just below it; training values are never repeated per day. Features without training
+    values have a null train_mean and drift.
+    """
+    rows, mean = F.sum("n"), F.sum(F.col("n") * F.col("value")) / F.sum("n")
+    looked_up = served.select("feature", "value", F.lit(0).cast("long").alias("n")).distinct()
+    points = trained.select("feature", "value", "n").unionByName(looked_up).groupBy("feature", "value").agg(rows.alias("n"))
+    points = running_sum_before(points, ["feature"], "value", "n", "trained_below")
+    points = points.withColumnRenamed("n", "trained_here")
+    days = running_sum_before(served, ["day", "feature"], "value", "n", "served_below")
+
+    both = (
+        days.join(points, ["feature", "value"])
+        .join(served.groupBy("day", "feature").agg(rows.alias("served_rows"), mean.alias("served_mean")), ["day", "feature"])
+        .join(trained.groupBy("feature").agg(rows.alias("train_rows"), mean.alias("train_mean")), "feature", "left")
+    )
+    below = F.col("trained_below") / F.col("train_rows") - F.col("served_below") / F.col("served_rows")
+    up_to_value = ((F.col("trained_below") + F.col("trained_here")) / F.col("train_rows")
+                   - (F.col("served_below") + F.col("n")) / F.col("served_rows"))
+    return both.groupBy("day", "feature").agg(
+        F.coalesce(F.first("train_rows"), F.lit(0)).alias("train_rows"), F.first("served_rows").alias("served_rows"),
+        F.first("train_mean").alias("train_mean"), F.first("served_mean").alias("served_mean"),
+        F.max(F.greatest(F.abs(below), F.abs(up_to_value))).alias("drift"))

@@ -62,7 +62,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each numeric column."""
-    qs, info = column_quantiles(df, columns, [0.25, 0.5, 0.75], moments=True)
+    qs, info = column_quantiles(df, columns, [0.25, 0.5, 0.75])
     q = {(r["feature"], r["prob"]): r["value"] for r in qs.collect()}
     rows = [
         (

@@ -8,8 +8,9 @@ is found by selection instead:
 1. `percentile_approx` brackets each target rank with values lo <= v_floor(h) and
    hi >= v_ceil(h) (its rank error is bounded by n / accuracy, so the bracket is widened
    by a few multiples of that; the accuracy grows with n so the bracket stays small);
-2. one pass counts the values below lo and keeps only the values inside [lo, hi];
-3. those few values are ranked per (column, p) and the two neighbours of h are read off.
+2. one pass counts the values below lo as one, and the values inside [lo, hi] per distinct
+   value, so that a value that fills most of a column is one row;
+3. running totals of these counts are the ranks, where the two neighbours of h are read off.
 
 If a bracket misses (which the error bound rules out, but floating data may surprise),
 that (column, p) is recomputed with an unbounded bracket, so the result stays exact.
@@ -22,10 +23,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Up to this many values per column, Spark's exact `percentile` aggregate (which keeps a
-# count per distinct value in one buffer per column) is used directly in a single pass.
-EXACT_AGGREGATE_MAX = 5_000_000
 # Rows ranked exactly per (column, p) are about 6 n / accuracy; the accuracy is chosen
 # from the row count so that this band stays near BAND_ROWS rows.
 BAND_ROWS = 200_000
@@ -48,64 +45,48 @@ def _accuracy(rows: int) -> int:
     return int(min(MAX_ACCURACY, max(MIN_ACCURACY, math.ceil(6 * rows / BAND_ROWS))))
 
 
-def exact_quantiles(values: DataFrame, probs: list[float], group: str = "feature") -> DataFrame:
+def exact_quantiles(values: DataFrame, probs: list[float], group: str = "feature", counts: dict | None = None) -> DataFrame:
     """Exact interpolated quantiles of `value` per `group` for each p in `probs`.
 
-    `values` holds (group, value) rows without nulls or NaN. Returns (group, prob, value);
-    groups with no values are absent. Only per-(group, p) summaries reach the driver.
+    `values` holds (group, value) rows without nulls or NaN; `counts` is their number per group, if
+    it is known already. Returns (group, prob, value); groups with no values are absent. Only
+    per-(group, p) summaries reach the driver.
     """
     spark = values.sparkSession
-    counts = {r[0]: r[1] for r in values.groupBy(group).agg(F.count(F.lit(1))).collect()}
+    if counts is None:
+        counts = {r[0]: r[1] for r in values.groupBy(group).agg(F.count(F.lit(1))).collect()}
     if not counts:
         return spark.createDataFrame([], f"{group} string, prob double, value double")
-    if max(counts.values()) <= EXACT_AGGREGATE_MAX:
-        exact = values.groupBy(group).agg(F.percentile("value", [float(p) for p in probs]).alias("qs"))
-        return exact.select(group, F.posexplode("qs").alias("i", "value")).select(
-            group, F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1).alias("prob"), "value"
-        )
     accuracy = _accuracy(max(counts.values()))
     margin = 3.0 / accuracy
     probes = sorted({min(1.0, max(0.0, p + s)) for p in probs for s in (-margin, margin)})
-    stats = values.groupBy(group).agg(
-        F.percentile_approx("value", probes, accuracy).alias("qs"), F.min("value"), F.max("value")
-    ).collect()
     bounds = []
-    for g, qs, vmin, vmax in stats:
-        n = counts[g]
+    for g, qs in values.groupBy(group).agg(F.percentile_approx("value", probes, accuracy)).collect():
         at = dict(zip(probes, qs))
         for p in probs:
-            h = (n - 1) * p
-            lo = at[min(1.0, max(0.0, p - margin))]
-            hi = at[min(1.0, max(0.0, p + margin))]
-            bounds.append((g, float(p), float(lo), float(hi), int(math.floor(h)), int(math.ceil(h)), h - math.floor(h), float(vmin), float(vmax)))
-    found = {(r[0], r[1]): r for r in _select(values, bounds, group).collect()}
-    missing = [b for b in bounds if (b[0], b[1]) not in found]
-    if missing:
-        # The approximate bracket missed: rank the whole column for these (exact, slower).
-        widened = [(g, p, vmin, vmax, k0, k1, f, vmin, vmax) for g, p, _, _, k0, k1, f, vmin, vmax in missing]
-        found.update({(r[0], r[1]): r for r in _select(values, widened, group).collect()})
-    return spark.createDataFrame(list(found.values()), f"{group} string, prob double, value double")
+            h = (counts[g] - 1) * p
+            lo, hi = at[max(0.0, p - margin)], at[min(1.0, p + margin)]
+            bounds.append((g, float(p), float(lo), float(hi), math.floor(h), math.ceil(h), h - math.floor(h)))
+    found = _select(values, bounds, group).collect()
+    done = {(r[0], r[1]) for r in found}
+    missed = [(g, p, -math.inf, math.inf, *rest) for g, p, _, _, *rest in bounds if (g, p) not in done]
+    if missed:
+        found += _select(values, missed, group).collect()
+    return spark.createDataFrame(found, f"{group} string, prob double, value double")
 
 
 def _select(values: DataFrame, bounds: list[tuple], group: str) -> DataFrame:
     """Exact quantiles from the values inside each bracket; brackets that miss give no row."""
-    spark = values.sparkSession
-    b = F.broadcast(
-        spark.createDataFrame(
-            bounds,
-            f"{group} string, prob double, lo double, hi double, k0 long, k1 long, frac double, vmin double, vmax double",
-        )
-    )
-    joined = values.join(b, group)
-    below = joined.groupBy(group, "prob").agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
-    band = joined.filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-    # Equal values are counted first, so a value that fills most of a column is one row.
-    counted = band.groupBy(group, "prob", "value", "k0", "k1", "frac").agg(F.count("*").alias("n"))
+    brackets = values.sparkSession.createDataFrame(
+        bounds, f"{group} string, prob double, lo double, hi double, k0 long, k1 long, frac double")
+    inside = values.join(F.broadcast(brackets), group).filter(F.col("value") <= F.col("hi"))
+    # Null stands for all values below the bracket and comes first.
+    inside = inside.withColumn("value", F.when(F.col("value") >= F.col("lo"), F.col("value")))
+    counted = inside.groupBy(group, "prob", "value", "k0", "k1", "frac").agg(F.count("*").alias("n"))
     up_to_value = Window.partitionBy(group, "prob").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("seen", F.sum("n").over(up_to_value)).join(below, [group, "prob"])
-    last = F.col("below") + F.col("seen") - 1
-    first = last - F.col("n") + 1
-    picked = ranked.groupBy(group, "prob").agg(
+    last = F.col("seen") - 1
+    first = F.col("seen") - F.col("n")
+    picked = counted.withColumn("seen", F.sum("n").over(up_to_value)).groupBy(group, "prob").agg(
         F.max(F.when(F.col("k0").between(first, last), F.col("value"))).alias("v0"),
         F.max(F.when(F.col("k1").between(first, last), F.col("value"))).alias("v1"),
         F.first("frac").alias("frac"),
@@ -122,131 +103,17 @@ def approx_quantiles(values: DataFrame, probs: list[float], accuracy: int = 10_0
     )
 
 
-def _clean(col: str):
-    x = F.col(col).cast("double")
-    return F.when(~F.isnan(x), x)
-
+def column_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> tuple[DataFrame, dict]:
+    """Exact interpolated quantiles of the numeric columns of a wide table, and their moments.
 
-def column_quantiles(df: DataFrame, columns: list[str], probs: list[float], moments: bool = False):
-    """Exact interpolated quantiles of many columns of a wide table, without exploding it.
-
-    Scans: one row count; one aggregate with each column's count, min, max, approximate
-    bracket quantiles (and, with `moments`, mean and sample deviation); one aggregate of
-    the values below each bracket; and one pass that explodes only the values inside a
-    bracket (a few per column and p) to rank them. Returns (quantiles, moments) where
-    quantiles is a (feature, prob, value) DataFrame and moments a dict per column.
+    Returns (feature, prob, value) rows and, for each column, its count, min, max, mean and sample
+    deviation.
     """
-    spark = df.sparkSession
-    rows = df.count()
-    if rows <= EXACT_AGGREGATE_MAX:
-        return _small_column_quantiles(df, columns, probs)
-    accuracy = _accuracy(rows)
-    margin = 3.0 / accuracy
-    probes = sorted({min(1.0, max(0.0, p + s)) for p in probs for s in (-margin, margin)})
-    aggs = []
-    for i, c in enumerate(columns):
-        x = _clean(c)
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.min(x).alias(f"lo{i}"),
-            F.max(x).alias(f"hi{i}"),
-            F.percentile_approx(x, probes, accuracy).alias(f"q{i}"),
-        ]
-        if moments:
-            aggs += [F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}")]
-    stats = df.agg(*aggs).first()
-    info = {}
-    for i, c in enumerate(columns):
-        info[c] = {
-            "count": int(stats[f"n{i}"]),
-            "min": stats[f"lo{i}"],
-            "max": stats[f"hi{i}"],
-            "mean": stats[f"m{i}"] if moments else None,
-            "std": stats[f"s{i}"] if moments else None,
-        }
-    at = {i: dict(zip(probes, stats[f"q{i}"] or [])) for i in range(len(columns))}
-    targets = []  # (column index, prob index, lo, hi, k0, k1, frac)
-    for i, c in enumerate(columns):
-        n = info[c]["count"]
-        if n == 0:
-            continue
-        for j, p in enumerate(probs):
-            h = (n - 1) * p
-            lo = at[i][min(1.0, max(0.0, p - margin))]
-            hi = at[i][min(1.0, max(0.0, p + margin))]
-            targets.append((i, j, float(lo), float(hi), math.floor(h), math.ceil(h), h - math.floor(h)))
-    values = {}
-    missing = _pick(df, columns, targets, values)
-    if missing:
-        # A bracket missed its ranks: rank the whole column range for those (still exact).
-        wide = [(i, j, float(info[columns[i]]["min"]), float(info[columns[i]]["max"]), k0, k1, f)
-                for i, j, _, _, k0, k1, f in missing]
-        _pick(df, columns, wide, values)
-    out = [(columns[i], float(probs[j]), values.get((i, j))) for i, j, *_ in targets]
-    result = spark.createDataFrame(out, "feature string, prob double, value double")
-    return result, info
-
-
-def _pick(df: DataFrame, columns: list[str], targets: list[tuple], values: dict) -> list[tuple]:
-    """Fill `values[(i, j)]` for the targets whose bracket holds both neighbour ranks."""
-    if not targets:
-        return []
-    below_row = df.agg(
-        *[F.count_if(_clean(columns[i]) < F.lit(lo)).alias(f"b{t}") for t, (i, j, lo, hi, *_rest) in enumerate(targets)]
-    ).first()
-    below = [int(below_row[f"b{t}"]) for t in range(len(targets))]
-    cells = F.array(
-        *[
-            F.struct(F.lit(t).alias("t"), _clean(columns[i]).alias("v"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
-            for t, (i, j, lo, hi, *_rest) in enumerate(targets)
-        ]
-    )
-    inside = F.filter(cells, lambda s: (s["v"] >= s["lo"]) & (s["v"] <= s["hi"]))
-    band = df.select(F.explode(inside).alias("s")).select("s.t", "s.v")
-    offset = F.element_at(F.array(*[F.lit(b) for b in below]), F.col("t") + 1)
-    k0 = F.element_at(F.array(*[F.lit(x[4]) for x in targets]), F.col("t") + 1)
-    k1 = F.element_at(F.array(*[F.lit(x[5]) for x in targets]), F.col("t") + 1)
-    up_to_value = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = band.groupBy("t", "v").agg(F.count("*").alias("n")).withColumn("last", offset + F.sum("n").over(up_to_value) - 1)
-    ranked = ranked.withColumn("first", F.col("last") - F.col("n") + 1)
-    picked = ranked.filter(k0.between(F.col("first"), F.col("last")) | k1.between(F.col("first"), F.col("last"))).collect()
-    found: dict = {}
-    for r in picked:
-        own = found.setdefault(r["t"], {})
-        own.update({k: r["v"] for k in targets[r["t"]][4:6] if r["first"] <= k <= r["last"]})
-    missing = []
-    for t, (i, j, lo, hi, k0v, k1v, frac) in enumerate(targets):
-        got = found.get(t, {})
-        if k0v in got and k1v in got:
-            v0, v1 = got[k0v], got[k1v]
-            values[(i, j)] = v0 if frac == 0 else v0 + (v1 - v0) * frac
-        else:
-            missing.append(targets[t])
-    return missing
-
-
-def _small_column_quantiles(df: DataFrame, columns: list[str], probs: list[float]):
-    """One pass for tables within the exact-aggregate bound: per column count, min, max,
-    mean, sample deviation and exact `percentile`."""
-    stats = long_values(df, columns).groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("value").alias("lo"),
-        F.max("value").alias("hi"),
-        F.avg("value").alias("m"),
-        F.stddev_samp("value").alias("s"),
-        F.percentile("value", [float(p) for p in probs]).alias("qs"),
-    ).collect()
-    by = {r["feature"]: r for r in stats}
-    info, out = {}, []
-    for c in columns:
-        r = by.get(c)
-        info[c] = {
-            "count": int(r["n"]) if r else 0,
-            "min": r["lo"] if r else None,
-            "max": r["hi"] if r else None,
-            "mean": r["m"] if r else None,
-            "std": r["s"] if r else None,
-        }
-        if r:
-            out += [(c, float(p), float(v)) for p, v in zip(probs, r["qs"])]
-    return df.sparkSession.createDataFrame(out, "feature string, prob double, value double"), info
+    values = long_values(df, columns)
+    stats = values.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("count"), F.min("value").alias("min"), F.max("value").alias("max"),
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
+    moments = dict.fromkeys(columns, dict(count=0, min=None, max=None, mean=None, std=None))
+    moments |= {r["feature"]: r.asDict() for r in stats.collect()}
+    counts = {c: m["count"] for c, m in moments.items() if m["count"]}
+    return exact_quantiles(values, probs, counts=counts), moments

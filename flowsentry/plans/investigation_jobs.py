@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowsentry.functions.common import DEFAULT_AS_OF
+from flowsentry.functions.common import DEFAULT_AS_OF, utc_date
 from flowsentry.operators import investigation as I
+from flowsentry.operators.quantiles import long_values
 from flowsentry.plans.alert_jobs import _sql
-from flowsentry.sources import tables
+from flowsentry.schemas import FLOW_FEATURES, NUMERIC_FEATURES
+from flowsentry.sources import sinks, tables
+from flowsentry.sources.flows import distinct_flows, read_flow_table
+from flowsentry.sources.requests import logged_vector
 
 
 def source_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -98,3 +103,34 @@ SELECT s.destination_ip, score, CASE WHEN score >= 80 THEN 'A Excellent' WHEN sc
        expected AS expected_attacks
 FROM s LEFT JOIN t ON t.destination_ip IS NOT DISTINCT FROM s.destination_ip AND t.r = 1
 """)
+
+
+def feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each day's scored feature values are from the training flows, per numeric feature."""
+    trained = long_values(distinct_flows(read_flow_table(spark, base)), NUMERIC_FEATURES).where(F.abs("value") < float("inf"))
+    log = tables.predictions(spark, base).select(utc_date("prediction_time").alias("day"), logged_vector("features_data").alias("v"))
+    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.get("v", FLOW_FEATURES.index(c)).alias("value")) for c in NUMERIC_FEATURES])
+    served = log.where("v is not null").select("day", F.inline(values))
+    return I.feature_drift(
+        sinks.written(spark, trained.groupBy("feature", "value").agg(F.count("*").alias("n")), "trained-values"),
+        sinks.written(spark, served.groupBy("day", "feature", "value").agg(F.count("*").alias("n")), "served-values"))
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH flows AS (SELECT DISTINCT ON (id) * FROM flow_records),
+trained AS (SELECT feature, value FROM (
+                UNPIVOT (SELECT {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in NUMERIC_FEATURES)} FROM flows)
+                ON {", ".join(NUMERIC_FEATURES)} INTO NAME feature VALUE value) WHERE isfinite(value)),
+logged AS (SELECT CAST(prediction_time AT TIME ZONE 'UTC' AS DATE) AS day, TRY_CAST(features_data AS DOUBLE[]) AS v
+           FROM prediction_log WHERE NOT contains(features_data, '"')),
+served AS (SELECT day, feature, v[place] AS value
+           FROM logged, (VALUES {", ".join(f"({FLOW_FEATURES.index(c) + 1}, '{c}')" for c in NUMERIC_FEATURES)}) names(place, feature)
+           WHERE len(v) = 42 AND len(list_filter(v, lambda x: isfinite(x))) = 42),
+both_kinds AS (SELECT day, feature, value, 0 AS t, 1 AS s FROM served
+               UNION ALL SELECT day, feature, value, 1, 0 FROM trained, (SELECT DISTINCT day FROM served)),
+gaps AS (SELECT *, sum(t) OVER up_to / nullif(sum(t) OVER whole, 0)::DOUBLE - sum(s) OVER up_to / sum(s) OVER whole::DOUBLE AS gap
+         FROM both_kinds WINDOW up_to AS (PARTITION BY day, feature ORDER BY value), whole AS (PARTITION BY day, feature))
+SELECT day, feature, sum(t)::BIGINT AS train_rows, sum(s)::BIGINT AS served_rows, avg(value) FILTER (WHERE t = 1) AS train_mean,
+       avg(value) FILTER (WHERE s = 1) AS served_mean, max(abs(gap)) AS drift
+FROM gaps GROUP BY day, feature
+"""

@@ -29,16 +29,14 @@ from flowsentry.sources import uploads as U
 from flowsentry.sources.flows import distinct_flows, read_flow_table
 
 LOG = logging.getLogger(__name__)
-MAX_CATALOG = 10_000
 
 
 def severity_map(catalog: DataFrame | None) -> dict:
-    """Attack type to severity from the catalog (a small dimension table)."""
+    """Severity of each attack type that the typing rules can give, as the catalog has it."""
     if catalog is None:
         return dict(SEVERITY_BY_TYPE)
-    rows = catalog.select("attack_type", "severity").limit(MAX_CATALOG + 1).collect()
-    if len(rows) > MAX_CATALOG:
-        raise ValueError("attack catalog too large to inline")
+    known = catalog.where(F.col("attack_type").isin(list(SEVERITY_BY_TYPE)))
+    rows = known.groupBy("attack_type").agg(F.max("severity").alias("severity")).collect()
     return {r["attack_type"]: r["severity"] for r in rows}
 
 
@@ -105,19 +103,12 @@ def scored_flows(spark: SparkSession, base: str) -> DataFrame:
     return detect(rows, bundle, sev, ["id", "event_time", "user_id", "source_ip", "destination_ip", "protocol"])
 
 
-def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """`df` as a table in the shared work folder, so that the models run once however often it is read."""
-    target = new_folder(spark, name)
-    df.write.parquet(target)
-    return spark.read.parquet(target)
-
-
 def score_flow_batch(spark: SparkSession, base: str) -> DataFrame:
     """Verdict, confidence, attack type, severity, anomaly and risk for every flow.
 
     The batch is also logged to a prediction store and an alert store of its own.
     """
-    scored = _written(spark, scored_flows(spark, base), "scored-flows")
+    scored = sinks.written(spark, scored_flows(spark, base), "scored-flows")
     counts = log_scored(spark, scored, new_folder(spark, "flow-log"))
     LOG.info("%(predictions)d predictions logged, %(errors)d of them errors, and %(alerts)d alerts", counts)
     return scored.select("id", "prediction", "confidence", "attack_type", "severity", "anomaly_score", "risk_score")
@@ -125,7 +116,7 @@ def score_flow_batch(spark: SparkSession, base: str) -> DataFrame:
 
 def log_flow_batch(spark: SparkSession, base: str, store: str) -> dict:
     """Score the flows and log them to the stores under `store`; returns row counts."""
-    return log_scored(spark, _written(spark, scored_flows(spark, base), "scored-flows"), store)
+    return log_scored(spark, sinks.written(spark, scored_flows(spark, base), "scored-flows"), store)
 
 
 def prediction_rows(scored: DataFrame) -> DataFrame:
@@ -200,7 +191,7 @@ def shap_summary(spark: SparkSession, base: str) -> DataFrame:
     from flowsentry.operators.frames import top_k
 
     # Several passes read the SHAP rows: moments, then the quantile selection.
-    shap = _written(spark, shap_values(spark, base), "shap-values")
+    shap = sinks.written(spark, shap_values(spark, base), "shap-values")
     stats = shap.groupBy("feature").agg(
         F.avg(F.abs("shap")).alias("mean_abs"),
         F.covar_pop(F.when(F.col("value").isNotNull(), F.col("shap")), F.col("value")).alias("value_cov"),
@@ -230,7 +221,7 @@ def score_json_requests(spark: SparkSession, base: str) -> DataFrame:
     vectors = RQ.request_vectors(requests)
     rows = vectors_to_columns(vectors.withColumn("features", F.coalesce("features", F.array_repeat(F.lit(None).cast("double"), 42))))
     sev = severity_map(tables.catalog(spark, base))
-    scored = _written(spark, detect(rows, bundle, sev, ["request_id", "vector_index", "user_id"]), "scored-requests")
+    scored = sinks.written(spark, detect(rows, bundle, sev, ["request_id", "vector_index", "user_id"]), "scored-requests")
     timed = scored.join(requests.select("request_id", F.col("received_at").alias("event_time")), "request_id")
     logged = prediction_rows(timed.withColumn("id", F.concat_ws("-", "request_id", "vector_index")))
     sinks.append_once(spark, logged, new_folder(spark, "request-log"), "id", "prediction_date")
@@ -246,13 +237,10 @@ def rescore_history(spark: SparkSession, base: str) -> DataFrame:
     bundle = T.detector(spark, base)
     log = tables.predictions(spark, base).select(
         "id", F.col("prediction_result").alias("old_result"), utc_date("prediction_time").alias("prediction_date"), "features_data")
-    numbers = F.from_json("features_data", "array<double>")
-    usable = (F.size(numbers) == len(FLOW_FEATURES)) & ~F.col("features_data").contains('"') & F.forall(
-        numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    valid = F.coalesce(usable, F.lit(False))
+    numbers = RQ.logged_vector("features_data")
     nothing = F.array_repeat(F.lit(None).cast("double"), len(FLOW_FEATURES))
-    rows = vectors_to_columns(log.select("id", "old_result", "prediction_date", valid.alias("valid"),
-                                         F.when(valid, numbers).otherwise(nothing).alias("features")))
+    rows = vectors_to_columns(log.select("id", "old_result", "prediction_date", numbers.isNotNull().alias("valid"),
+                                         F.coalesce(numbers, nothing).alias("features")))
     scored = detect(rows, bundle, severity_map(tables.catalog(spark, base)), ["id", "old_result", "prediction_date"])
     target = new_folder(spark, "rescored")
     scored.withColumnRenamed("prediction", "new_result").withColumn(

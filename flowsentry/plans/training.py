@@ -187,20 +187,9 @@ def _latest_complete(spark: SparkSession, folder: str) -> str | None:
 _BUNDLES: dict[str, Bundle] = {}
 
 
-# Iterative MLlib fits run several jobs per round; below this many rows per partition
-# the per-task overhead outweighs the parallelism, so small training sets are coalesced.
-ROWS_PER_TRAINING_PARTITION = 500_000
-
-
 def training_frame(train: DataFrame, features_col: str = "features") -> DataFrame:
-    """The columns a fit needs, with a double label and partitions sized by row count
-    (only ever coalesced down, so large inputs keep their parallelism)."""
-    frame = train.select(features_col, F.col("label").cast("double").alias("label"))
-    rows = frame.count()
-    wanted = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
-    if wanted < frame.rdd.getNumPartitions():
-        frame = frame.coalesce(wanted)
-    return frame
+    """The columns a fit needs, with a double label."""
+    return train.select(features_col, F.col("label").cast("double").alias("label"))
 
 
 def fit_gbt(train: DataFrame, preset: dict, features_col: str = "features") -> GBTClassificationModel:
@@ -353,7 +342,7 @@ def decision_tree_model(spark, base):
 
 def random_forest_model(spark, base):
     prep = prepare(spark, base)
-    est = RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", impurity="gini", maxDepth=20, seed=SEED)
+    est = RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", impurity="gini", maxDepth=30, seed=SEED)
     return _cached_fit(spark, base, "random_forest", lambda: est.fit(training_frame(prep.train)))
 
 

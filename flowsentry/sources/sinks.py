@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions.common import utc_date, utc_iso
 from flowsentry.operators import alerts as A
+from flowsentry.session import new_folder
+
+
+def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """`df` as a table in the shared work folder, so that it is computed once however often it is read."""
+    target = new_folder(spark, name)
+    df.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:

@@ -130,17 +130,16 @@ def test_resolutions_are_idempotent(spark):
     assert A.unknown_resolutions(alerts, res).count() == 1
 
 
-def test_selection_paths_match_numpy(spark, monkeypatch):
+def test_selection_paths_match_numpy(spark):
     from flowsentry.operators import quantiles as Q
 
-    monkeypatch.setattr(Q, "EXACT_AGGREGATE_MAX", 0)
     rng = np.random.default_rng(5)
     a = rng.lognormal(2, 3, 2500)
     b = np.round(rng.normal(size=2500), 1)  # many ties
     rows = [(float(x), float(y) if i % 7 else None) for i, (x, y) in enumerate(zip(a, b))]
     df = spark.createDataFrame(rows, "a double, b double")
     probs = [0.05, 0.5, 0.97]
-    wide, info = Q.column_quantiles(df, ["a", "b"], probs, moments=True)
+    wide, info = Q.column_quantiles(df, ["a", "b"], probs)
     got = {(r["feature"], r["prob"]): r["value"] for r in wide.collect()}
     b_vals = np.array([y for _, y in rows if y is not None])
     for p in probs:
@@ -201,10 +200,9 @@ def test_read_flows_fails_on_missing_column(spark, tmp_path):
         read_flows(spark, path)
 
 
-def test_quantiles_of_a_column_that_is_mostly_one_value(spark, monkeypatch):
+def test_quantiles_of_a_column_that_is_mostly_one_value(spark):
     from flowsentry.operators import quantiles as Q
 
-    monkeypatch.setattr(Q, "EXACT_AGGREGATE_MAX", 10)
     values = [0.0] * 4000 + [float(x) for x in np.random.default_rng(5).integers(-20, 60, 300)]
     df = spark.createDataFrame([(x,) for x in values], "a double").repartition(5)
     probs = [0.01, 0.5, 0.95, 0.97]
