@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter, deque
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
@@ -37,16 +38,19 @@ TEMPLATES = [
 CUES = r"licen[cs]e|hereby granted|redistribution and use|public domain"
 # Words of context on both sides of a cue; cues this close together belong to one passage.
 CONTEXT = 30
-# Templates that are compared word by word, best compression first.
-COMPARED = 4
 # Words that a notice may lack or add, as shares of the template's words.
 MAX_MISSING = 0.05
 MAX_ADDED = 0.1
+# Words that make another licence of a notice. It may neither lack nor add one, nor lack a number.
+VARIANTS = {"affero", "lesser", "library", "noncommercial", "noderivatives", "noderivs", "sharealike"}
 
 _CUE = re.compile(CUES, re.IGNORECASE)
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 _TEMPLATE_WORDS = [[w.lower() for w in _WORD.findall(t)] for _, t in TEMPLATES]
+_TEMPLATE_COUNTS = [Counter(words) for words in _TEMPLATE_WORDS]
 MIN_WORDS = min(map(len, _TEMPLATE_WORDS))
+# Added words that no notice can have; more than any text has words.
+_NEVER = 1 << 31
 
 
 @lru_cache(maxsize=1)
@@ -72,16 +76,60 @@ def _passages(words: list[re.Match], cues: list[int]) -> Iterator[tuple[int, int
         yield start, end
 
 
+def _fewest_added(template: list[str], passage: list[str], missing: int) -> Iterator[np.ndarray]:
+    """For each start of the template, from none of it to all: the fewest words added to it by its place in the passage.
+
+    Row m is for m missing words, column j for places that end before word j of the passage.
+    """
+    where: dict[str, list[int]] = {}
+    for k, word in enumerate(passage):
+        where.setdefault(word, []).append(k)
+    cost = np.cumsum([0] + [_NEVER if w in VARIANTS else 1 for w in passage])
+    added = np.full((missing + 1, len(passage) + 1), _NEVER)
+    added[0] = 0
+    yield added
+    for n, word in enumerate(template, 1):
+        before, added = added, np.full_like(added, _NEVER)
+        if word in where:
+            at = np.array(where[word])
+            added[:, at + 1] = before[:, at]
+        if not _is_telling(word):
+            added[1:] = np.minimum(added[1:], before[:-1])
+        if n < len(template):
+            added = np.minimum(np.minimum.accumulate(added - cost, axis=1) + cost, _NEVER)
+        yield added
+
+
+def _is_telling(word: str) -> bool:
+    return word in VARIANTS or any(c.isdigit() for c in word)
+
+
 def _wording(template: list[str], passage: list[str]) -> tuple[int, int, list[str], list[str]] | None:
-    """Where a template lies in a passage, and the words it lacks and adds there."""
-    blocks = [b for b in SequenceMatcher(None, template, passage, autojunk=False).get_matching_blocks() if b.size]
-    if not blocks:
+    """Where a passage holds a template with the fewest differences, and the words it lacks and adds there.
+
+    None if it lacks or adds too many words everywhere.
+    """
+    missing, most = int(MAX_MISSING * len(template)), int(MAX_ADDED * len(template))
+    last = deque(_fewest_added(template, passage, missing), maxlen=1).pop()
+    differences = np.where(last <= most, last + np.arange(missing + 1)[:, None], _NEVER)
+    m, end = (int(k) for k in np.unravel_index(differences.argmin(), differences.shape))
+    if differences[m, end] == _NEVER:
         return None
-    start, end = blocks[0].b, blocks[-1].b + blocks[-1].size
-    kept = {b.a + k for b in blocks for k in range(b.size)}
-    used = {b.b + k for b in blocks for k in range(b.size)}
-    return (start, end, [w for k, w in enumerate(template) if k not in kept],
-            [passage[k] for k in range(start, end) if k not in used])
+    # Steps are kept only for the words that the place can cover.
+    first = max(0, end - len(template) - most)
+    steps = list(_fewest_added(template, passage[first:end], missing))
+    n, j, lacks, adds = len(template), end - first, [], []
+    while n:
+        count, word = steps[n][m, j], template[n - 1]
+        if j and passage[first + j - 1] == word and steps[n - 1][m, j - 1] == count:
+            n, j = n - 1, j - 1
+        elif m and not _is_telling(word) and steps[n - 1][m - 1, j] == count:
+            n, m = n - 1, m - 1
+            lacks.append(word)
+        else:
+            j -= 1
+            adds.append(passage[first + j])
+    return first + j, end, lacks[::-1], adds[::-1]
 
 
 def notices(text: str) -> Iterator[tuple[int, int, str, float, list[str], list[str]]]:
@@ -106,16 +154,21 @@ def notices(text: str) -> Iterator[tuple[int, int, str, float, list[str], list[s
 
 
 def _best_notice(text: str, words: list[re.Match]) -> tuple | None:
-    """The confirmed template that saves most in a passage, with its word range there."""
+    """The confirmed template that saves most in a passage, with its word range there.
+
+    A template with too many words that occur nowhere in the passage can't be confirmed, so it is not compressed with.
+    """
     passage = [w.group().lower() for w in words]
+    there = Counter(passage)
+    possible = [n for n, counts in enumerate(_TEMPLATE_COUNTS)
+                if sum(max(0, k - there[w]) for w, k in counts.items()) <= MAX_MISSING * len(_TEMPLATE_WORDS[n])]
+    if not possible:
+        return None
     data = text[words[0].start() : words[-1].end()].encode()
     plain, *guided = _compressors()
     size = len(plain.compress(data))
-    saved = sorted(((1 - len(c.compress(data)) / size, n) for n, c in enumerate(guided)), reverse=True)
-    for gain, n in saved[:COMPARED]:
-        template = _TEMPLATE_WORDS[n]
-        match = _wording(template, passage)
-        if match and len(match[2]) <= MAX_MISSING * len(template) and len(match[3]) <= MAX_ADDED * len(template):
+    for gain, n in sorted(((1 - len(guided[n].compress(data)) / size, n) for n in possible), reverse=True):
+        if match := _wording(_TEMPLATE_WORDS[n], passage):
             return match[0], match[1], TEMPLATES[n][0], gain, match[2], match[3]
     return None
 
@@ -124,9 +177,10 @@ def find_notices(docs: DataFrame) -> DataFrame:
     """Find licence notices in the column text: one row per notice, in the order of the text.
 
     Passages around telling words are compressed with zstandard once plainly and once with each
-    template as raw dictionary. The templates that save most are then compared word by word,
-    ignoring case and punctuation; the first that lacks and adds few enough words is the notice.
-    Short notices must have every word of the template, such as its version number.
+    template whose words they hold as raw dictionary. These templates are then compared word by word,
+    those that save most first, ignoring case and punctuation, until one lacks and adds few enough
+    words: that is the notice. What lies before and after it is searched in the same way.
+    Short notices must have every word of the template, all notices its version number.
 
     Returns doc_id, start and end (characters of the text), license, saved (share of the compressed
     bytes that the template spares), missing and added (differing words). A document may have

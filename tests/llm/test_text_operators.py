@@ -158,6 +158,20 @@ def test_licence_notices():
     assert found("I lost my driving license in the Apache valley.") == [] and found("") == []
 
 
+def test_licence_notices_beside_others():
+    """A notice is found whatever other licences the words around it resemble."""
+    lesser = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+              "Public License as published by the Free Software Foundation; either version 2.1 of the License.")
+    for text in (f"Released under the MIT License. {lesser}", f"{lesser} Released under the MIT License."):
+        assert [text[n[0] : n[1]] for n in licenses.notices(text) if n[2] == "MIT"] == ["Released under the MIT License"]
+    text = "This is the work of many. This work is licensed under the GNU Lesser General Public License, version 2, and CC BY 4.0."
+    assert "GPL-2.0" not in [n[2] for n in licenses.notices(text)]
+    # One added word, and words of the notice both before and after it.
+    text = "Under the public license, work is permitted. This work is licensed under the GNU General Public License, strictly version 3. This is the version."
+    assert [(text[n[0] : n[1]], *n[2:3], *n[4:]) for n in licenses.notices(text)] == [
+        ("This work is licensed under the GNU General Public License, strictly version 3", "GPL-3.0", [], ["strictly"])]
+
+
 def test_licence_scan_of_odd_rows(spark, empty):
     rows = [(1, None), (2, ""), (3, "Licensed under CC BY 4.0."), (3, "Licensed under CC BY 4.0."), (None, "word " * 20_000 + "Licensed under CC BY 4.0.")]
     out = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
