@@ -15,27 +15,78 @@ from pyspark.sql import functions as F
 
 from flowsentry.session import ship_package
 
-# Usual wordings of common licence notices, by SPDX identifier.
+_FREE_SOFTWARE = "free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution.")
+# GNU licences: SPDX identifier, name, version, date in the title of the licence text.
+_GNU = [
+    ("GPL-2.0", "General Public License", "2", "June 1991"),
+    ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
+    ("LGPL-2.0", "Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+]
+# Creative Commons licences but CC0: name in short and in full; versions with the scope they are named with.
+_CC = [
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-ND", "Attribution-NoDerivs"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivs"),
+]
+_CC_VERSIONS = [("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")]
+# Wordings of common licence notices, by SPDX identifier: short phrases, the notices that the licences
+# themselves recommend, and what tells a licence text, which is its title or, if it is short, its conditions.
+# They leave out the name of the work, which differs.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+                   "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
+            "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+            "persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    *[(i, f"This work is licensed under the GNU {name}, version {v}.") for i, name, v, _ in _GNU],
+    *[(i, f"licensed under the GNU {name}, version {v}.") for i, name, v, _ in _GNU],
+    *[(i, f"{_FREE_SOFTWARE.format(name)}; either version {v} of the License, or (at your option) any later version.")
+      for i, name, v, _ in _GNU],
+    *[(i, f"{_FREE_SOFTWARE.format(name)}; version {v} of the License.") for i, name, v, _ in _GNU],
+    *[(i, f"{_FREE_SOFTWARE.format(f'{name} version {v}')}.") for i, name, v, _ in _GNU],
+    *[(i, f"GNU {name} Version {v}, {date}") for i, name, v, date in _GNU],
     ("MPL-2.0", "This work is subject to the terms of the Mozilla Public License, version 2.0."),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("BSD-2-Clause", _BSD_CONDITIONS),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used to "
+                     "endorse or promote products derived from this software without specific prior written permission."),
+    *[(f"CC-{short}-{v}", f"Licensed under CC {short} {v}.") for short in dict(_CC) for v, _ in _CC_VERSIONS],
+    *[(f"CC-{short}-{v}", f"licensed under a Creative Commons {name} {v} {scope} License.")
+      for short, name in _CC for v, scope in _CC_VERSIONS],
+    *[(f"CC-{short}-{v}", f"licensed under the Creative Commons {name} {v} License.") for short, name in _CC for v, _ in _CC_VERSIONS],
+    *[(f"CC-{short}-4.0", f"Creative Commons {name} 4.0 International Public License") for short, name in _CC],
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
 ]
-# Words that every notice holds; only passages around them are candidates.
-CUES = r"licen[cs]e|hereby granted|redistribution and use|public domain"
+# Words that every notice holds, long ones again and again; only passages around them are candidates.
+CUES = (r"licen[cs]e|hereby\W+granted|redistribution\W+and\W+use|redistributions\W+(?:of|in)\W|endorse\W+or\W+promote"
+        r"|public\W+domain|waived\W+all\W+copyright|legal\W+code")
 # Words of context on both sides of a cue; cues this close together belong to one passage.
 CONTEXT = 30
 # Words that a notice may lack or add, as shares of the template's words.

@@ -172,6 +172,22 @@ def test_licence_notices_beside_others():
         ("This work is licensed under the GNU General Public License, strictly version 3", "GPL-3.0", [], ["strictly"])]
 
 
+def test_standard_licence_notices():
+    def found(text: str) -> list[str]:
+        return [n[2] for n in licenses.notices(text)]
+
+    gnu = ("Frob is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n"
+           "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.")
+    assert found(gnu.format("", 3)) == ["GPL-3.0"] and found(gnu.format("", 2)) == ["GPL-2.0"]
+    assert found(gnu.format("Lesser ", "2.1")) == ["LGPL-2.1"] and found(gnu.format("Affero ", 3)) == ["AGPL-3.0"]
+    assert found("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.") == ["MPL-2.0"]
+    assert found("The text is licensed under a Creative Commons Attribution 4.0 International License.") == ["CC-BY-4.0"]
+    assert found("licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License") == ["CC-BY-SA-3.0"]
+    around = "some plain words that say nothing about it " * 10
+    for name, template in licenses.TEMPLATES:
+        assert [(n[2], *n[4:]) for n in licenses.notices(f"{around}{template} {around}")] == [(name, [], [])]
+
+
 def test_licence_scan_of_odd_rows(spark, empty):
     rows = [(1, None), (2, ""), (3, "Licensed under CC BY 4.0."), (3, "Licensed under CC BY 4.0."), (None, "word " * 20_000 + "Licensed under CC BY 4.0.")]
     out = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
