@@ -30,18 +30,23 @@ HUGE_RUN = re.compile(r"\s{%d}" % LONG_SPACE)
 
 
 @lru_cache(maxsize=2)
-def _encoders(folder: str) -> tuple[tiktoken.Encoding, Tokenizer]:
+def _encoders(folder: str) -> tuple[tiktoken.Encoding, Tokenizer, re.Pattern]:
+    """A fast encoder of plain text, the vocabulary's own, and what finds the texts that only the second takes."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
     slow = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    slow.encode_special_tokens = True
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), slow
+    # An empty alternative would match everywhere, so without added tokens nothing may match.
+    added = "|".join(re.escape(t.content) for t in slow.get_added_tokens_decoder().values()) or r"(?!)"
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), slow, re.compile(added)
 
 
 def encode(text: str, folder: str) -> list[int]:
-    """The ids of a text. Both encoders give the same ids; the fast one can't take huge runs of spaces."""
-    fast, slow = _encoders(folder)
-    if len(text) >= LONG_SPACE and HUGE_RUN.search(text):
+    """The ids of a text, as the vocabulary's tokenizer gives them: a special token in the text is one id.
+
+    The fast encoder gives the same ids but knows no special tokens and can't take huge runs of spaces.
+    """
+    fast, slow, added = _encoders(folder)
+    if added.search(text) or len(text) >= LONG_SPACE and HUGE_RUN.search(text):
         return slow.encode(text, add_special_tokens=False).ids
     return fast.encode_ordinary(text)
 

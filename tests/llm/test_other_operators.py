@@ -100,6 +100,15 @@ def test_packed_pieces_give_the_texts_back(spark):
     assert packing.pack(packing.token_pieces(docs.limit(0))).count() == 0
 
 
+def test_special_tokens_are_one_id():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ("<|endoftext|>", "one <|endoftext|> two<|endoftext|>", "<|endoftext", "plain"):
+        ids = packing.encode(text, folder)
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids.count(tokenizer.token_to_id("<|endoftext|>")) == text.count("<|endoftext|>")
+
+
 def test_plan_pairs_large_pieces():
     """Two thirds can only pair with a third; every length gets each rank once."""
     counts = {700: 10, 324: 4, 500: 7, 20: 30, 1024: 3}
