@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.llm import host_rules, jaccard, lines, mixing, packing
+from flowsentry.llm.frames import numbered
 from flowsentry.session import work_dir
 from flowsentry.sources.tables import read_table
 
@@ -41,8 +42,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 1024 tokens."""
-    return packing.pack(packing.token_pieces(docs, with_ids=False))
+    """The place of every piece of every document in sequences of 1024 tokens, which keep the mixed order."""
+    return packing.pack_in_order(packing.token_pieces(numbered(docs), with_ids=False))
 
 
 STAGES = [

@@ -67,6 +67,16 @@ def running_total(df: DataFrame, group: str, value: Column, order: list[Column],
     )
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """Add `position`: the number of each row in the order of the Parquet files that `df` is read from."""
+    rows = df.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    sizes = rows.groupBy("file").agg((F.max("row") + 1).alias("size"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored(sizes.select(F.col("file").alias("of"), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start")))
+    rows = rows.join(bounded_broadcast(starts), F.col("file") == F.col("of"))
+    return rows.select(*df.columns, (F.col("start") + F.col("row")).alias("position"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: columns id and component.
 

@@ -13,14 +13,18 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from flowsentry.llm.frames import running_total, stored
+from flowsentry.operators.frames import bounded_broadcast
 from flowsentry.session import ship_package
 
 CAPACITY = 1024
+# Documents in a row that are packed together when their order is kept: about a million tokens.
+RUN_DOCUMENTS = 2000
 END_OF_DOCUMENT = 2
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,31 +61,35 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bo
     All pieces of a long document but the first are full. Returns one row per piece: doc_id, piece
     (from 0), start (ids of the document before it), length, ids_crc32 (of the ids as little-endian
     32-bit integers) and, unless left out, the ids. A null or empty text is one piece that holds
-    only the end mark. `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR of the
+    only the end mark. A column position (long) is kept. `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR of the
     process that runs a task.
     """
     ship_package(docs.sparkSession)
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    kept = [c for c in docs.columns if c == "position"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
         for batch in batches:
             for row in range(0, batch.num_rows, 500):
                 part = batch.slice(row, 500)
-                out = []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
+                out, rows = [], []
+                for n, (doc_id, text) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("text"))):
                     ids = np.array([*encode(text.as_py() or "", folder), END_OF_DOCUMENT], np.uint32)
                     first = len(ids) % CAPACITY or CAPACITY
                     for piece, end in enumerate(range(first, len(ids) + 1, CAPACITY)):
                         start = max(0, end - CAPACITY) if piece else 0
                         own = ids[start:end]
                         out.append((doc_id, piece, start, len(own), zlib.crc32(own.astype("<u4").tobytes()), own))
+                        rows.append(n)
                 columns = list(zip(*out))[: 5 + with_ids]
                 arrow = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                                    ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int32()))][: 5 + with_ids])
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, f.type) for c, f in zip(columns, arrow)] + [part.column(c).take(pa.array(rows)) for c in kept],
+                    [*arrow.names, *kept])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text", *kept).mapInArrow(cut, schema + ", position long" * len(kept))
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
@@ -165,3 +173,33 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                                              [*rest.schema.names, "sequence_id", "offset"])
 
     return ranked.mapInArrow(look_up, schema)
+
+
+def pack_in_order(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Pack pieces so that the sequences follow the order of the documents (column position, from 0).
+
+    Every RUN_DOCUMENTS documents in a row are packed as in `pack`, but apart from all others, which costs
+    about one sequence a run. The sequences of a run are shuffled, since the plan sorts them by length, and
+    pieces of one length are taken in order. Returns `pieces` without position, with sequence_id and offset.
+    """
+    ship_package(pieces.sparkSession)
+    rows = pieces.withColumn("run", F.floor(F.col("position") / RUN_DOCUMENTS))
+    schema = StructType([*rows.schema, StructField("sequence", LongType()), StructField("offset", LongType())])
+
+    def fill(run: pa.Table) -> pa.Table:
+        run = run.sort_by([("length", "ascending"), ("position", "ascending"), ("piece", "ascending")])
+        lengths, firsts, counts = np.unique(run.column("length").to_numpy(), return_index=True, return_counts=True)
+        first = dict(zip(lengths.tolist(), firsts.tolist()))
+        places = np.zeros((run.num_rows, 2), np.int64)
+        for length, rank, n, sequence, offset in plan_sequences(dict(zip(lengths.tolist(), counts.tolist())), capacity):
+            own = places[first[length] + rank : first[length] + rank + n]
+            own[:, 0], own[:, 1] = np.arange(sequence, sequence + n), offset
+        shuffled = np.random.default_rng(run.column("run")[0].as_py()).permutation(places[:, 0].max() + 1)
+        return run.append_column("sequence", pa.array(shuffled[places[:, 0]])).append_column("offset", pa.array(places[:, 1]))
+
+    packed = stored(rows.groupBy("run").applyInArrow(fill, schema))
+    sizes = packed.groupBy("run").agg((F.max("sequence") + 1).alias("size"))
+    earlier = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored(sizes.select("run", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before")))
+    return packed.join(bounded_broadcast(starts), "run").select(
+        *[c for c in pieces.columns if c != "position"], (F.col("before") + F.col("sequence")).alias("sequence_id"), "offset")

@@ -119,6 +119,29 @@ def test_plan_pairs_large_pieces():
     assert max(r[3] + r[2] for r in runs) == 17
 
 
+def test_packing_keeps_the_order_of_mixed_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "RUN_DOCUMENTS", 100)
+    chance = random.Random(6)
+    rows = [(i % 700, "word " * chance.randrange(1, 1500)) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    docs.write.option("maxRecordsPerFile", 130).parquet(str(tmp_path / "docs"))
+    placed = corpus_pipeline.sequence_packing(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()
+    sequences, where = defaultdict(list), defaultdict(set)
+    for p in placed:
+        sequences[p["sequence_id"]].append((p["offset"], p["length"]))
+        where[p["doc_id"]].add(p["sequence_id"])
+    assert sorted(sequences) == list(range(len(sequences)))
+    for parts in map(sorted, sequences.values()):
+        assert [a for a, _ in parts] == [sum(n for _, n in parts[:k]) for k in range(len(parts))]
+        assert sum(n for _, n in parts) <= packing.CAPACITY
+    assert len(sequences) <= sum(p["length"] for p in placed) / packing.CAPACITY * 1.1 + 10
+    # Documents 300 to 699 are read once: each hundred lies before the next.
+    hundreds = [set().union(*(where[i] for i in range(a, a + 100))) for a in range(300, 700, 100)]
+    assert all(max(a) < min(b) for a, b in zip(hundreds, hundreds[1:]))
+    # The others are read again 700 documents later.
+    assert all(max(where[i]) - min(where[i]) > len(sequences) / 2 for i in range(300))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_stages(spark, data_root, folder, tmp_path):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
