@@ -1,7 +1,8 @@
 """Preparation of a text corpus for training: from raw documents to packed sequences.
 
 STAGES run in order. Each takes (spark, docs, folder) and returns what goes on; its result is written
-and read again before the next stage. All but the last return the columns of `documents`.
+and read again before the next stage. All but the last return the columns of `documents`. Stages tell
+rows apart by their place in the files that `docs` is read from, since a doc_id may be null or repeated.
 """
 
 from __future__ import annotations
@@ -12,15 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.llm import host_rules, jaccard, lines, mixing, packing
-from flowsentry.llm.frames import numbered
+from flowsentry.llm.frames import numbered, stored
+from flowsentry.operators.frames import bounded_broadcast
 from flowsentry.session import work_dir
 from flowsentry.sources.tables import read_table
 
+# Rows without a doc_id of their own are compared under ids from here on, which no stored document uses.
+FIRST_FREE_ID = 1 << 62
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules and come from an acceptable host."""
-    kept = host_rules.judge_documents(docs.select("doc_id", "text", "source")).where("kept")
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+    """Documents that pass the quality rules and come from an acceptable host; each row by its own verdict."""
+    docs = numbered(docs)
+    kept = host_rules.judge_documents(docs.select(F.col("position").alias("doc_id"), "text", "source")).where("kept")
+    return docs.join(kept.select(F.col("doc_id").alias("position")), "position", "left_semi").drop("position")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,9 +36,21 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest doc_id."""
-    firsts = jaccard.duplicate_groups(docs.select("doc_id", "text")).where("doc_id = component_id")
-    return docs.join(firsts.select("doc_id").distinct(), "doc_id", "left_semi")
+    """One document of each group of near-duplicates: the one with the smallest doc_id.
+
+    Rows without a doc_id, and all but the first of those that share one, are compared as documents of
+    their own that come after the others. Of the rows that share a doc_id and would stay, the first does.
+    """
+    docs = numbered(docs)
+    shared = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"), F.min("position").alias("first"))
+    shared = stored(shared.where("n > 1").select(F.col("doc_id").alias("of"), "first"))
+    own = F.col("doc_id").isNotNull() & (F.col("first").isNull() | (F.col("first") == F.col("position")))
+    named = docs.join(bounded_broadcast(shared), F.col("doc_id") == F.col("of"), "left").withColumn(
+        "id", F.when(own, F.col("doc_id").cast("long")).otherwise(F.lit(FIRST_FREE_ID) + F.col("position")))
+    firsts = jaccard.duplicate_groups(named.select(F.col("id").alias("doc_id"), "text")).where("doc_id = component_id")
+    rows = named.select("id", "doc_id", "position").join(firsts.select(F.col("doc_id").alias("id")), "id", "left_semi")
+    rows = rows.groupBy(F.coalesce("doc_id", "id")).agg(F.min("position").alias("position"))
+    return docs.join(rows.select("position"), "position", "left_semi").drop("position")
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -119,6 +119,22 @@ def test_plan_pairs_large_pieces():
     assert max(r[3] + r[2] for r in runs) == 17
 
 
+def test_stages_with_null_and_repeated_ids(spark, tmp_path):
+    chance = random.Random(8)
+    clean = [" ".join(f"word{chance.randrange(5000)}" for _ in range(80)) for _ in range(6)]
+    rows = [(None, clean[0]), (None, "too short"), (1, clean[1]), (1, "short as well"), (2, clean[2]), (2, clean[2]), (None, clean[2]),
+            (None, clean[3]), (None, clean[3]), (3, clean[4]), (4, clean[2]), (4, clean[5])] + [(k, " ".join(f"x{k}y{j}" for j in range(60))) for k in range(10, 40)]
+    path = str(tmp_path / "docs")
+    spark.createDataFrame([(*r, "host") for r in rows], "doc_id long, text string, source string").coalesce(1).write.parquet(path)
+
+    def texts(stage) -> list:
+        found = [(r["doc_id"], r["text"]) for r in stage(spark, spark.read.parquet(path), "").collect()]
+        return sorted((r for r in found if r[0] is None or r[0] < 10), key=repr)
+
+    assert texts(corpus_pipeline.quality_rules) == sorted((r for r in rows[:12] if "short" not in r[1]), key=repr)
+    assert texts(corpus_pipeline.near_duplicates) == sorted([rows[k] for k in (0, 1, 2, 4, 7, 9, 11)], key=repr)
+
+
 def test_packing_keeps_the_order_of_mixed_documents(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(packing, "RUN_DOCUMENTS", 100)
     chance = random.Random(6)
