@@ -8,8 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentry.llm import host_rules, jaccard, licenses, lines, mixing, packing, passages, toxicity, vectors
+from flowsentry.llm import (
+    alignment, host_rules, jaccard, licenses, lines, mixing, packing, passages, phrases, sequences, toxicity, vectors,
+)
 from flowsentry.llm.frames import labelled_texts
+from flowsentry.session import new_folder
 from flowsentry.sources.tables import read_table
 
 
@@ -71,6 +74,24 @@ def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return passages.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted())
 
 
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return phrases.collocations(read_table(spark, folder, "documents").select("text", "lang"))
+
+
+def sequence_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document stands in files of token sequences, and the checksum of its ids, as read from them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return sequences.read_documents(sequences.write_sequences(docs, new_folder(spark, "sequences")), with_ids=False)
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in each document, and the checksum of their groups."""
+    aligned = alignment.align_documents(read_table(spark, folder, "documents").select("doc_id", "text"))
+    checksum = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select(*aligned.columns[:-1], checksum.alias("groups_sha256"))
+
+
 def held_out_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
