@@ -11,12 +11,13 @@ fewer, so sequence k of a file is row k % BATCH_SEQUENCES of batch k // BATCH_SE
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,11 @@ BATCH_SEQUENCES = 256
 # Rows that are tokenised at once.
 RUN_ROWS = 500
 # Distinct words whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
+# Letters up to U+017F, without the one whose lower case is two characters, and a last full stop or comma.
+LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([.,]?)")
+# Byte-level vocabularies write bytes that don't print as the characters from U+0100 on.
+BYTE_LETTERS = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordEncoder:
@@ -45,6 +50,8 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.merge = self.tokenizer.model.tokenize
+        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ("", ".", ",")}
         self.forget()
 
     def forget(self) -> None:
@@ -74,14 +81,28 @@ class WordEncoder:
 
     def _learn(self) -> None:
         known = len(self.ends) - 1
-        new = list(self.codes)[known:]
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            if known == 0:
-                found[0] = [END_OF_DOCUMENT]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), self.dtype, lengths.sum())])
+        new = list(islice(self.codes, known, None))
+        if not new:
+            return
+        found = [self._latin_ids(w) for w in new]
+        others = [k for k, ids in enumerate(found) if ids is None]
+        for k, e in zip(others, self.tokenizer.encode_batch_fast([new[k] for k in others], add_special_tokens=False)):
+            found[k] = e.ids
+        if known == 0:
+            found[0] = [END_OF_DOCUMENT]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), self.dtype, lengths.sum())])
+
+    def _latin_ids(self, word: str) -> list[int] | None:
+        """The ids of a word of Latin letters: lower-cased, it needs no step before the merging of bytes."""
+        match = LATIN_WORD.fullmatch(word)
+        if match is None:
+            return None
+        letters = match[1].lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [t.id for t in self.merge(letters)] + self.marks[match[2]]
 
 
 @lru_cache(maxsize=2)

@@ -107,6 +107,15 @@ def test_sequence_files_return_every_document(spark, docs, texts, tmp_path):
     assert taken == [i for ids in want for i in ids]
 
 
+def test_latin_words_need_only_merging():
+    encoder = sequences.WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    words = [w for c in map(chr, range(33, 0x180)) for w in (c, f"a{c}b{c}.", f"{c},")]
+    quick = [encoder._latin_ids(w) for w in words]
+    assert sum(q is not None for q in quick) > 500
+    for word, ids in zip(words, quick):
+        assert ids in (None, encoder.tokenizer.encode(word, add_special_tokens=False).ids), word
+
+
 def test_sequence_files_of_odd_tables(spark, tmp_path):
     rows = [(7, "b"), (None, "null id"), (7, "b"), (7, None), (-3, "first")]
     files = sequences.write_sequences(spark.createDataFrame(rows, "doc_id int, text string"), str(tmp_path / "a"))
