@@ -32,7 +32,7 @@ def stored(df: DataFrame) -> DataFrame:
 def sampled(df: DataFrame, rows: int) -> DataFrame:
     """All rows of `df`, or a pseudo-random part of about `rows` rows if it has more; always the same ones."""
     share = rows / max(rows, df.count())
-    return df.where(F.pmod(F.xxhash64(F.lit(11), *df.columns), F.lit(1_000_000)) < int(share * 1_000_000))
+    return df.where(F.pmod(F.xxhash64(F.lit(11), *df.columns), F.lit(1 << 60)) < int(share * (1 << 60)))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
@@ -68,13 +68,16 @@ def running_total(df: DataFrame, group: str, value: Column, order: list[Column],
 
 
 def numbered(df: DataFrame) -> DataFrame:
-    """Add `position`: the number of each row in the order of the Parquet files that `df` is read from."""
-    rows = df.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    sizes = rows.groupBy("file").agg((F.max("row") + 1).alias("size"))
+    """Number the rows of `df` in the order of the Parquet files that it is read from.
+
+    Returns two columns, so that names can't clash: row, which holds all columns of `df`, and position.
+    """
+    rows = df.select(F.struct(*df.columns).alias("row"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+    sizes = rows.groupBy("file").agg((F.max("index") + 1).alias("size"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = stored(sizes.select(F.col("file").alias("of"), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start")))
     rows = rows.join(bounded_broadcast(starts), F.col("file") == F.col("of"))
-    return rows.select(*df.columns, (F.col("start") + F.col("row")).alias("position"))
+    return rows.select("row", (F.col("start") + F.col("index")).alias("position"))
 
 
 def components(links: DataFrame) -> DataFrame:

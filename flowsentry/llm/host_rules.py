@@ -13,6 +13,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_SYMBOLS_PER_WORD = 0.5
 MAX_DUPLICATE_LINES = 0.3
+# Documents that the average of all hosts counts for in a host's rate, at least and at most.
+LEAST_WEIGHT, MOST_WEIGHT = 5.0, 10_000.0
 # A host is refused if more than this share of its documents is expected to fail.
 MAX_FAILURE_RATE = 0.5
 
@@ -26,10 +28,11 @@ def _repeated_words(grams: Column) -> Column:
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Measure every text: columns doc_id, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words.
+    """Measure every text: columns doc_id, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words
+    and n_lines.
 
-    Words are runs of characters other than ASCII white space. n_dup_lines counts lines with a word
-    that equal an earlier line; n_repeat_words counts the words inside 3-word windows that the text
+    Words are runs of characters other than ASCII white space. n_lines counts lines with a word, and
+    n_dup_lines those of them that equal an earlier line; n_repeat_words counts the words inside 3-word windows that the text
     holds more than once. A null or blank text measures 0 throughout.
     """
     trimmed = F.trim("text", F.lit(SPACES))
@@ -38,11 +41,11 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("source").alias("host"),
         F.when(F.length(trimmed) > 0, F.split(trimmed, "[ \\t-\\r]+")).otherwise(F.array().cast("array<string>")).alias("words"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"))
+        F.size(lines).alias("n_lines"), (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"))
     n = F.size("words") - 2
     windows = F.arrays_zip(*[F.slice("words", F.lit(k), n).alias(str(k)) for k in (1, 2, 3)])
     rows = rows.select(
-        "doc_id", "host", "n_symbols", "n_dup_lines", F.size("words").alias("n_words"),
+        "doc_id", "host", "n_symbols", "n_lines", "n_dup_lines", F.size("words").alias("n_words"),
         F.length(F.array_join("words", "")).alias("word_chars"),
         F.when(n > 1, F.transform(windows, lambda x: F.xxhash64(x))).alias("grams"))
     numbered = F.transform("grams", lambda g, i: F.struct(g.alias("gram"), i.alias("at")))
@@ -52,7 +55,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     steps = F.zip_with(F.slice("at", F.lit(1), m - 1), F.slice("at", F.lit(2), m - 1), lambda a, b: F.least(b - a, F.lit(3)))
     repeated = F.aggregate(steps, F.lit(3), lambda total, x: total + x)
     counts = {"n_words": F.col("n_words"), "word_chars": F.col("word_chars"), "n_symbols": F.col("n_symbols"),
-              "n_dup_lines": F.col("n_dup_lines"), "n_repeat_words": repeated}
+              "n_dup_lines": F.col("n_dup_lines"), "n_repeat_words": repeated, "n_lines": F.col("n_lines")}
     return rows.select("doc_id", "host", *[F.coalesce(c, F.lit(0)).cast("long").alias(k) for k, c in counts.items()])
 
 
@@ -71,22 +74,30 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = stored(text_measures(docs).withColumn("base_failed", base_failed))
     failed = (F.col("base_failed") | (F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words"))
-              | (F.col("n_dup_lines") * 10 > MAX_DUPLICATE_LINES * F.col("n_words")))
+              | (F.col("n_dup_lines") > MAX_DUPLICATE_LINES * F.col("n_lines")))
     hosts = stored(measured.groupBy("host").agg(F.count("*").alias("n"), F.sum(failed.cast("long")).alias("failures")))
     joined = measured.join(bounded_broadcast(host_rates(hosts)), F.col("host").eqNullSafe(F.col("judged_host")), "left")
-    return joined.drop("host", "judged_host").withColumn(
+    return joined.drop("host", "judged_host", "n_lines").withColumn(
         "kept", ~F.col("base_failed") & (F.col("host_rate") <= MAX_FAILURE_RATE))
 
 
 def host_rates(hosts: DataFrame) -> DataFrame:
     """Shrink failure rates (columns host, n, failures) by a beta prior: columns judged_host, host_rate.
 
-    The prior's mean and spread are those of the hosts' own rates, by the method of moments. Its
-    weight is kept between 1 and 10,000 documents, which also covers a single host or equal rates.
+    The prior's mean is the failure rate of all documents. Its weight follows from how far the hosts' rates
+    lie apart, by the method of moments: hosts count by their documents, and what chance alone makes
+    of so few documents is taken off. Without a difference left, as among hosts of one document each, the
+    weight is MOST_WEIGHT, so that every host is judged by the average.
     """
-    rate = F.col("failures") / F.col("n")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("spread"))
-    mean, spread = F.col("mean"), F.greatest("spread", F.lit(1e-12))
-    weight = F.least(F.greatest(mean * (1 - mean) / spread - 1, F.lit(1.0)), F.lit(10_000.0))
-    shrunk = (F.col("failures") + mean * weight) / (F.col("n") + weight)
+    n, k = F.col("n"), F.col("failures")
+    mean = F.sum(k) / F.sum(n)
+    sums = attach_scalars(hosts, hosts.agg(mean.alias("mean"))).agg(
+        F.first("mean").alias("mean"), F.sum(n * F.pow(k / n - F.col("mean"), F.lit(2))).alias("spread"), F.sum(n).alias("total"),
+        F.sum(n.cast("double") * n).alias("squares"), (F.count("*") - 1).alias("others"))
+    chance = F.col("mean") * (1 - F.col("mean"))
+    beyond = F.col("spread") - chance * F.col("others")
+    room = chance * (F.col("total") - F.col("squares") / F.col("total") - F.col("others"))
+    weight = F.when((beyond > 0) & (room > 1e-9), F.least(F.greatest(room / beyond - 1, F.lit(LEAST_WEIGHT)), F.lit(MOST_WEIGHT)))
+    prior = sums.select("mean", F.coalesce(weight, F.lit(MOST_WEIGHT)).alias("weight"))
+    shrunk = (k + F.col("mean") * F.col("weight")) / (n + F.col("weight"))
     return attach_scalars(hosts, prior).select(F.col("host").alias("judged_host"), shrunk.alias("host_rate"))

@@ -100,6 +100,9 @@ _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 _TEMPLATE_WORDS = [[w.lower() for w in _WORD.findall(t)] for _, t in TEMPLATES]
 _TEMPLATE_COUNTS = [Counter(words) for words in _TEMPLATE_WORDS]
 MIN_WORDS = min(map(len, _TEMPLATE_WORDS))
+# Words that the longest notice can have, and words of a long passage that are searched at once.
+LONGEST = int((1 + MAX_ADDED) * max(map(len, _TEMPLATE_WORDS))) + 1
+WINDOW = 3 * LONGEST
 # Added words that no notice can have; more than any text has words.
 _NEVER = 1 << 31
 
@@ -192,16 +195,27 @@ def notices(text: str) -> Iterator[tuple[int, int, str, float, list[str], list[s
         while k < len(starts) and starts[k] < cue.end():
             k += 1
         cues.append(max(0, k - 1))
-    found = []
-    parts = list(_passages(words, cues))
+    for first, last in _passages(words, cues):
+        while first < last:
+            end = min(last, first + WINDOW)
+            # A notice that begins later may go on behind the window; the next one has it whole.
+            limit = last if end == last else end - LONGEST
+            found = [n for n in _notices_between(text, words, first, end) if n[0] < limit]
+            yield from ((words[a].start(), words[b - 1].end(), *rest) for a, b, *rest in found)
+            first = max([limit, *(n[1] for n in found)])
+
+
+def _notices_between(text: str, words: list[re.Match], first: int, last: int) -> list[tuple]:
+    """The notices in a range of words, in order: first word, word after the last, and the rest of `notices`."""
+    found, parts = [], [(first, last)]
     while parts:
         first, last = parts.pop()
         if match := _best_notice(text, words[first:last]):
             start, end, *rest = match
-            found.append((words[first + start].start(), words[first + end - 1].end(), *rest))
+            found.append((first + start, first + end, *rest))
             # What lies before and after may hold other notices.
             parts += [(a, b) for a, b in ((first, first + start), (first + end, last)) if b - a >= MIN_WORDS]
-    yield from sorted(found)
+    return sorted(found)
 
 
 def _best_notice(text: str, words: list[re.Match]) -> tuple | None:
@@ -230,7 +244,8 @@ def find_notices(docs: DataFrame) -> DataFrame:
     Passages around telling words are compressed with zstandard once plainly and once with each
     template whose words they hold as raw dictionary. These templates are then compared word by word,
     those that save most first, ignoring case and punctuation, until one lacks and adds few enough
-    words: that is the notice. What lies before and after it is searched in the same way.
+    words: that is the notice. What lies before and after it is searched in the same way. Long passages are
+    searched in overlapping windows, so the work grows in proportion to the text.
     Short notices must have every word of the template, all notices its version number.
 
     Returns doc_id, start and end (characters of the text), license, saved (share of the compressed

@@ -59,10 +59,12 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, target_entropy: float
     source as every other block, to within a document.
 
     Returns the rows of `docs` once per reading, with the columns copy (0 for the first reading),
-    block and place, which orders a block's documents at random. Rows without a source are one
+    block and place, which orders a block's documents at random; they replace columns of these names. Rows without a source are one
     source. A row without tokens counts as one token. Repeated rows are read like any others.
     """
-    docs = docs.withColumn("tokens", F.greatest(F.coalesce("tokens", F.lit(1)), F.lit(1)).cast("long"))
+    tokens = F.greatest(F.coalesce("tokens", F.lit(1)), F.lit(1)).cast("long")
+    kept = [tokens.alias(c) if c == "tokens" else F.col(c) for c in docs.columns if c not in ("copy", "block", "place")]
+    docs = docs.select(F.struct(*kept).alias("row"), "doc_id", "source", tokens.alias("tokens"))
     sources = stored(docs.groupBy("source").agg(F.sum("tokens").alias("tokens")))
     power = F.pow(F.col("tokens").cast("double"), F.lit(mixing_exponent(sources, max_repeats, target_entropy)))
     # The largest tokens / power belongs to the source that is read once under the default budget.
@@ -72,8 +74,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, target_entropy: float
     quotas = sources.select(F.col("source").alias("of"), F.col("tokens").alias("size"), F.round(power * scale).alias("quota"))
 
     placed = running_total(docs, "source", F.col("tokens"), [F.col("doc_id")], "before")
-    rows = placed.select(F.struct(*docs.columns).alias("row"), "before").join(
-        bounded_broadcast(quotas), F.col("row.source").eqNullSafe(F.col("of")))
+    rows = placed.select("row", "before").join(bounded_broadcast(quotas), F.col("row.source").eqNullSafe(F.col("of")))
     readings = F.ceil((F.col("quota") - F.col("before")) / F.col("size")).cast("int")
     rows = rows.where(readings > 0).withColumn("copy", F.explode(F.sequence(F.lit(0), readings - 1)))
     start = F.col("before") + F.col("copy").cast("long") * F.col("size")

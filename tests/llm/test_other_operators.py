@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -158,6 +159,19 @@ def test_packing_keeps_the_order_of_mixed_documents(spark, tmp_path, monkeypatch
     assert all(max(where[i]) - min(where[i]) > len(sequences) / 2 for i in range(300))
 
 
+def test_stages_keep_columns_of_any_name(spark, data_root, tmp_path):
+    names = ["file", "row", "position", "first", "before", "copy", "block", "place", "n_lines", "others", "id", "document"]
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    docs.withColumns({n: F.col("doc_id") for n in names}).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, docs, "").write.parquet(str(tmp_path / str(number)))
+        docs = spark.read.parquet(str(tmp_path / str(number)))
+        if number < 4:
+            assert docs.columns[-len(names):] == names
+            assert docs.where(" or ".join(f"{n} != doc_id" for n in names)).count() == 0 < docs.count()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_stages(spark, data_root, folder, tmp_path):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")

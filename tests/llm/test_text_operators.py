@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -104,8 +105,8 @@ def test_text_measures(docs, texts, empty):
         repeated = {k + d for k in range(len(words) - 2) for d in range(3) if windows[tuple(words[k : k + 3])] > 1}
         rows = [x for x in (text or "").split("\n") if WORD.search(x)]
         r = found[i]
-        assert (r["n_words"], r["word_chars"], r["n_dup_lines"], r["n_repeat_words"]) == (
-            len(words), sum(map(len, words)), len(rows) - len(set(rows)), len(repeated)), i
+        assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == (
+            len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text or "")), len(rows) - len(set(rows)), len(repeated)), i
         assert r["base_failed"] == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
         assert not (r["kept"] and r["base_failed"])
     assert host_rules.judge_documents(empty).count() == 0
@@ -121,6 +122,37 @@ def test_bad_host_loses_its_good_documents(spark):
     assert kept == {*range(100, 300), 401}
 
 
+def test_single_documents_are_judged_by_the_average(spark):
+    """Hosts of one document each: those with many symbols stay, since all hosts together are good."""
+    good = " ".join(f"w{k}" for k in range(60))
+    rows = [(i, good if i < 200 else good + " #" * 60, f"host{i}") for i in range(220)]
+    judged = host_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert judged.where("kept").count() == 220
+
+
+@pytest.mark.parametrize("hosts", [
+    [(100, 90), (22, 0), (30, 1), (2, 1), (1, 1)], [(1, 1), (1, 0), (1, 0)], [(5, 5)], [(40, 10), (80, 21), (60, 14)], [(1000, 3), (10, 9), (500, 480)]])
+def test_host_rates_match_plain_python(spark, hosts):
+    total, failures = (sum(h[k] for h in hosts) for k in (0, 1))
+    mean = failures / total
+    chance, others = mean * (1 - mean), len(hosts) - 1
+    beyond = sum(n * (k / n - mean) ** 2 for n, k in hosts) - chance * others
+    room = chance * (total - sum(n * n for n, _ in hosts) / total - others)
+    weight = min(max(room / beyond - 1, 5), 10_000) if beyond > 0 and room > 1e-9 else 10_000
+    table = spark.createDataFrame([(str(i), *h) for i, h in enumerate(hosts)], "host string, n long, failures long")
+    found = {int(r["judged_host"]): r["host_rate"] for r in host_rules.host_rates(table).collect()}
+    assert found == pytest.approx({i: (k + mean * weight) / (n + weight) for i, (n, k) in enumerate(hosts)})
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    names = ["before", "row", "file", "position", "first", "slice", "hash", "copy", "block", "place"]
+    table = spark.createDataFrame([(i, f"s{i % 3}", 5, *["own"] * 10) for i in range(50)],
+                                  "doc_id long, source string, tokens long, " + ", ".join(f"{n} string" for n in names))
+    mixed = mixing.mix_sources(table)
+    assert mixed.columns == ["doc_id", "source", "tokens", *names[:7], "copy", "block", "place"]
+    assert mixed.where("before = 'own' and first = 'own' and copy >= 0").count() >= 50
+
+
 def test_mixing_reads_all_and_evens_out(spark, empty):
     rows = [(i, "big" if i < 800 else "small" if i < 990 else None, 10) for i in range(1000)]
     table = spark.createDataFrame(rows, "doc_id long, source string, tokens long")
@@ -172,6 +204,20 @@ def test_licence_notices_beside_others():
         ("This work is licensed under the GNU General Public License, strictly version 3", "GPL-3.0", [], ["strictly"])]
 
 
+def test_many_notices_in_one_text():
+    """A third-party notice file: the work grows with its length, and no notice at the edge of a window is lost."""
+    permission = next(t for name, t in licenses.TEMPLATES if name == "MIT" and len(t) > 400)
+    parts = [f"Part {k}. {permission}" if k % 3 else f"Part {k}. Licensed under the MIT License." for k in range(600)]
+
+    def seconds(n: int) -> float:
+        began = time.process_time()
+        assert [n[2] for n in licenses.notices(" ".join(parts[:n]))] == ["MIT"] * n
+        return time.process_time() - began
+
+    seconds(10)
+    assert seconds(600) < 3 * seconds(300) + 1
+
+
 def test_standard_licence_notices():
     def found(text: str) -> list[str]:
         return [n[2] for n in licenses.notices(text)]
