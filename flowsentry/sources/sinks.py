@@ -46,8 +46,10 @@ def append_once(spark: SparkSession, batch: DataFrame, path: str, key: str, date
     existing = _stored(spark, path)
     if existing is not None:
         dates = [r[0] for r in batch.select(date_col).distinct().collect()]
-        stored = existing.select(key, date_col).filter(F.col(date_col).isin(dates))
-        fresh = batch.join(stored, [key, date_col], "left_anti")
+        # Rows without a date have a partition of their own.
+        same_dates = F.col(date_col).isin([d for d in dates if d is not None]) | (F.col(date_col).isNull() & F.lit(None in dates))
+        stored = existing.filter(same_dates).select(F.col(key).alias("stored_key"), F.col(date_col).alias("stored_date"))
+        fresh = batch.join(stored, (batch[key] == stored["stored_key"]) & batch[date_col].eqNullSafe(stored["stored_date"]), "left_anti")
     else:
         fresh = batch
     fresh = fresh.persist()
