@@ -254,8 +254,9 @@ def rescore_history(spark: SparkSession, base: str) -> DataFrame:
 def analyze_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Per uploaded file: kind, valid and rejected rows, attacks and attack rate.
 
-    Scored feature rows are written as the tables predictions and alerts (Attack rows) of a new
-    folder, and rejected lines of both kinds as its table rejected, with the reason.
+    Scored feature rows are logged like any others, to the prediction and alert stores of a new folder,
+    with file and line as id; uploads tell no time, user or address. Rejected lines of both kinds are
+    written as its table rejected, with the reason.
     """
     lines = tables.upload_lines(spark, base)
     kinds = U.file_kinds(lines)
@@ -266,9 +267,10 @@ def analyze_uploads(spark: SparkSession, base: str) -> DataFrame:
     rows = U.read_feature_rows(feature_lines)
     valid = vectors_to_columns(rows.filter("valid"))
     target = new_folder(spark, "upload-log")
-    detect(valid, bundle, sev, ["file_path", "line_no"]).write.parquet(f"{target}/predictions")
-    scored = spark.read.parquet(f"{target}/predictions")
-    scored.filter(F.col("prediction") == ATTACK).write.parquet(f"{target}/alerts")
+    scored = sinks.written(spark, detect(valid, bundle, sev, ["file_path", "line_no"]), "scored-uploads")
+    unknown = {"user_id": "long", "event_time": "timestamp", "source_ip": "string", "destination_ip": "string", "protocol": "string"}
+    log_scored(spark, scored.withColumns({"id": F.concat_ws(":", "file_path", "line_no")} | {
+        c: F.lit(None).cast(kind) for c, kind in unknown.items()}), target)
     rejected_lines = rows.filter(~F.col("valid")).select("file_path", "line_no", "reason")
     rejected_lines.unionByName(U.rejected_history_lines(history_lines)).write.parquet(f"{target}/rejected")
     feat = rows.groupBy("file_path").agg(

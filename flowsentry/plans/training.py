@@ -33,16 +33,18 @@ from flowsentry.operators import evaluation as E
 from flowsentry.operators import iforest as IF
 from flowsentry.operators import prepare as PR
 from flowsentry.operators import trees as TR
+from flowsentry.operators.boosting import fit_boosted
+from flowsentry.operators.frames import global_rank
 from flowsentry.schemas import FLOW_FEATURES
 from flowsentry.session import work_dir
 from flowsentry.sources.flows import distinct_flows, read_flow_table
+from flowsentry.sources.sinks import written
 
 SEED = 42
 TEST_FRACTION = 0.2
-# Boosted-tree presets. MLlib has no L1 term, so the alternate preset's L1 of 10 is not
-# applied; its other settings are.
+# Boosted-tree presets: MLlib's own boosting, and boosting with an L1 penalty.
 MAIN_PRESET = dict(maxDepth=6, stepSize=0.1, maxIter=200, subsamplingRate=0.8, featureSubsetStrategy="0.8")
-ALTERNATE_PRESET = dict(maxDepth=4, stepSize=1.0, maxIter=600, subsamplingRate=1.0, featureSubsetStrategy="all")
+ALTERNATE_PRESET = dict(rounds=600, depth=4, step=1.0, l1=10.0)
 FOREST_TREES = 100
 CONTAMINATION = 0.1
 SCALED = [f"z_{c}" for c in FLOW_FEATURES]
@@ -64,10 +66,14 @@ class Prepared:
 
 
 def _key(spark: SparkSession, base: str) -> str:
-    """Names the models of a table folder; changes with its path and with any row of its flows."""
+    """Names the models of a table folder; changes with its path, with any row of its flows and with the settings.
+
+    Hashes of rows are summed, so that equal changes to several copies of a row don't cancel out.
+    """
     flows = read_flow_table(spark, base)
-    rows = flows.agg(F.count("*"), F.bit_xor(F.xxhash64(*flows.columns)), F.bit_xor(F.xxhash64(F.lit(1), "id", "received_at"))).first()
-    return hashlib.sha1(repr((os.path.abspath(base), *rows)).encode()).hexdigest()[:16]
+    rows = flows.agg(F.count("*"), F.sum(F.xxhash64(*flows.columns).cast("decimal(20,0)"))).first()
+    settings = (SEED, TEST_FRACTION, MAIN_PRESET, ALTERNATE_PRESET, FOREST_TREES, CONTAMINATION)
+    return hashlib.sha1(repr((os.path.abspath(base), *rows, settings)).encode()).hexdigest()[:16]
 
 
 _PREPARED: dict[str, Prepared] = {}
@@ -83,13 +89,31 @@ def prepare(spark: SparkSession, base: str) -> Prepared:
     codes = PR.collect_codes(PR.encode_categories(labelled))
     coded = PR.model_inputs(labelled, codes)
     split = PR.split_flows(coded, TEST_FRACTION, SEED, True, "label").select("id", "part")
-    with_part = coded.join(split, "id")
-    scaler = PR.fit_scaler(with_part.filter(F.col("part") == "train"), FLOW_FEATURES)
-    prepared = assemble(with_part, scaler).persist(StorageLevel.MEMORY_AND_DISK)
-    _PREPARED[key] = Prepared(prepared, codes, scaler)
+    _PREPARED[key] = _scaled(coded.join(split, "id"), codes)
     return _PREPARED[key]
 
 
+def _scaled(with_part: DataFrame, codes: dict) -> Prepared:
+    scaler = PR.fit_scaler(with_part.filter(F.col("part") == "train"), FLOW_FEATURES)
+    return Prepared(assemble(with_part, scaler).persist(StorageLevel.MEMORY_AND_DISK), codes, scaler)
+
+
+def prepare_by_time(flows: DataFrame, test_fraction: float = TEST_FRACTION) -> Prepared:
+    """Prepare flows for a test on the future: the last to arrive are the test part.
+
+    Codes and scaling come from the earlier flows alone; a category value first seen later gets the code of
+    unknown ones. Flows that arrive at the same instant are ordered by id.
+    """
+    flows = distinct_flows(flows)
+    labelled = PR.binarize_label(flows).withColumn("label", F.col("is_attack")).drop("is_attack")
+    ranked = global_rank(labelled.select("id", "received_at"), ["received_at", "id"])
+    n_test = int(test_fraction * labelled.count() + 0.5)
+    parts = ranked.select("id", F.when(F.col("rank") <= n_test, "test").otherwise("train").alias("part"))
+    labelled = written(flows.sparkSession, labelled.join(parts, "id"), "flows-by-time")
+    codes = PR.collect_codes(PR.encode_categories(labelled.where("part = 'train'")))
+    return _scaled(PR.model_inputs(labelled, codes), codes)
+
+
 def assemble(df: DataFrame, scaler: dict, out: str = "features") -> DataFrame:
     """Add z_<feature> columns and the assembled model vector (no nominal metadata)."""
     scaled = df.withColumns({f"z_{c}": (F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in scaler.items()})
@@ -198,23 +222,25 @@ def fit_gbt(train: DataFrame, preset: dict, features_col: str = "features") -> G
     )
 
 
+def fit_forest(prep: Prepared) -> tuple[DataFrame, IF.Forest, float]:
+    """An isolation forest of the training part: its nodes, the forest, and the score below which a flow is an outlier."""
+    nodes, psi = IF.fit_forest(prep.train.select("id", *SCALED), SCALED, FOREST_TREES, 256, SEED)
+    nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
+    forest = IF.collect_forest(nodes, psi)
+    train_scores = IF.score_rows(prep.train.select("id", *SCALED), forest, SCALED)
+    return nodes, forest, IF.outlier_threshold(train_scores, CONTAMINATION)
+
+
 def fit_detector(spark: SparkSession, base: str, path: str) -> tuple[Bundle, DataFrame]:
     """Fit boosted trees and the isolation forest, evaluate both on the test part, save."""
     from concurrent.futures import ThreadPoolExecutor
 
     prep = prepare(spark, base)
 
-    def fit_forest():
-        nodes, psi = IF.fit_forest(prep.train.select("id", *SCALED), SCALED, FOREST_TREES, 256, SEED)
-        nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
-        forest = IF.collect_forest(nodes, psi)
-        train_scores = IF.score_rows(prep.train.select("id", *SCALED), forest, SCALED)
-        return nodes, forest, IF.outlier_threshold(train_scores, CONTAMINATION)
-
     # The two models are independent, so their jobs are submitted from two driver threads.
     with ThreadPoolExecutor(max_workers=2) as pool:
         gbt_job = pool.submit(fit_gbt, prep.train, MAIN_PRESET)
-        forest_job = pool.submit(fit_forest)
+        forest_job = pool.submit(fit_forest, prep)
         gbt = gbt_job.result()
         nodes, forest, threshold = forest_job.result()
     bundle = Bundle(path, prep.codes, prep.scaler, gbt, forest, threshold)
@@ -369,17 +395,53 @@ def fit_random_forest(spark: SparkSession, base: str) -> DataFrame:
 def fit_boosted_trees(spark: SparkSession, base: str, preset: str = "main") -> DataFrame:
     """Hold-out quality of boosted trees.
 
-    The main preset is the detector's classifier (scaled inputs). The alternate preset
-    (depth 4, step 1.0, 600 rounds) is fitted on the unscaled coded features.
+    The main preset is the detector's classifier. The alternate preset boosts up to 600 trees of
+    depth 4 at step 1.0 with an L1 penalty of 10. Scaling a feature doesn't change how trees split it, so
+    both presets take the scaled inputs.
     """
     prep = prepare(spark, base)
     if preset == "main":
         b = detector(spark, base)
         return metrics_row(with_vote(b.gbt.transform(prep.test)), "boosted_trees")
-    raw = VectorAssembler(inputCols=list(FLOW_FEATURES), outputCol="raw_features", handleInvalid="keep")
-    train, test = raw.transform(prep.train), raw.transform(prep.test)
-    model = _cached_fit(spark, base, "boosted_trees_alternate", lambda: fit_gbt(train, ALTERNATE_PRESET, "raw_features"))
-    return metrics_row(with_vote(model.transform(test)), "boosted_trees_alternate")
+    model = _cached_fit(spark, base, "boosted_trees_alternate", lambda: fit_boosted(training_frame(prep.train), seed=SEED, **ALTERNATE_PRESET))
+    return metrics_row(with_vote(model.transform(prep.test)), "boosted_trees_alternate")
+
+
+def backtest_detector(spark: SparkSession, base: str) -> DataFrame:
+    """Train both boosted-tree presets on earlier flows, test them on later ones, and save the better as a bundle.
+
+    The bundle holds the promoted trees, an isolation forest and the preparation, all from the earlier flows;
+    `promoted_detector` loads it. Both presets' metrics are appended to the model-metrics store.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    prep = prepare_by_time(read_flow_table(spark, base))
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        main = pool.submit(fit_gbt, prep.train, MAIN_PRESET)
+        alternate = pool.submit(fit_boosted, training_frame(prep.train), seed=SEED, **ALTERNATE_PRESET)
+        forest_job = pool.submit(fit_forest, prep)
+        models = {"main": main.result(), "alternate": alternate.result()}
+        nodes, forest, threshold = forest_job.result()
+    rows = [metrics_row(with_vote(m.transform(prep.test)), name, "preset").first() for name, m in models.items()]
+    best = max(rows, key=lambda r: r["accuracy"])["preset"]
+    metrics = spark.createDataFrame([(*r, r["preset"] == best) for r in rows],
+                                    "preset string, test_rows long, accuracy double, precision double, recall double, f1 double, promoted boolean")
+    path = f"{_promoted_dir(spark, base)}/{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
+    save_bundle(spark, Bundle(path, prep.codes, prep.scaler, models[best], forest, threshold), nodes, metrics)
+    append_model_metrics(spark, metrics.withColumn("model", F.concat(F.lit("boosted_trees_"), "preset")))
+    nodes.unpersist()
+    prep.flows.unpersist()
+    return metrics
+
+
+def _promoted_dir(spark: SparkSession, base: str) -> str:
+    return f"{work_dir(spark)}/promoted/{_key(spark, base)}"
+
+
+def promoted_detector(spark: SparkSession, base: str) -> Bundle | None:
+    """The bundle that the last backtest on these flows promoted, if any."""
+    saved = _latest_complete(spark, _promoted_dir(spark, base))
+    return None if saved is None else load_bundle(spark, saved)
 
 
 def fit_naive_bayes(spark: SparkSession, base: str) -> DataFrame:
