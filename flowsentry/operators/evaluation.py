@@ -6,7 +6,7 @@ evaluating a model costs one scan of its scored table whatever its size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.common import round_half_up
@@ -116,6 +116,34 @@ def detection_rate(scored: DataFrame, category: str = "attack_cat", label: str =
     )
 
 
+def alert_thresholds(scored: DataFrame, step: int = 5) -> DataFrame:
+    """What alerts would be right and wrong if only verdicts from some percentage of confidence on raised one.
+
+    `scored` has label, verdict and confidence. One row per threshold from 0 to 100: hits and false alarms
+    (alerts on attacks and on normal flows), missed and quiet (attacks and normal flows without one),
+    precision, recall and F1, and whether F1 is the highest (on ties, of the lowest threshold).
+    """
+    attack = F.col("label") == 1
+    thresholds = range(0, 101, step)
+
+    def alerts(t: int) -> Column:
+        return (F.col("verdict") == "Attack") & (100 * F.col("confidence") >= t)
+
+    # All thresholds are counted in one pass, which leaves one row.
+    counts = [c for t in thresholds for c in (F.count_if(attack & alerts(t)).alias(f"hits{t}"), F.count_if(~attack & alerts(t)).alias(f"false{t}"))]
+    total = scored.agg(F.count_if(attack).alias("attacks"), F.count_if(~attack).alias("normal"), *counts)
+    rows = total.select("attacks", "normal", F.inline(F.array(*[
+        F.struct(F.lit(t).alias("threshold"), F.col(f"hits{t}").alias("hits"), F.col(f"false{t}").alias("false_alarms")) for t in thresholds])))
+    rows = rows.select("threshold", "hits", "false_alarms", (F.col("attacks") - F.col("hits")).alias("missed"),
+                       (F.col("normal") - F.col("false_alarms")).alias("quiet"))
+    hits, false, missed = F.col("hits"), F.col("false_alarms"), F.col("missed")
+    rows = rows.withColumns({
+        "precision": _safe(hits.cast("double"), hits + false), "recall": _safe(hits.cast("double"), hits + missed),
+        "f1": _safe(2.0 * hits, 2 * hits + false + missed)})
+    best = F.row_number().over(Window.orderBy(F.desc("f1"), "threshold")) == 1
+    return rows.withColumn("is_best", best)
+
+
 def auc_by_group(scored: DataFrame, group: list[str], score: str = "score", label: str = "label") -> DataFrame:
     """Rank-sum AUC per group: P(random attack scores above random normal), ties count half.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsentry.operators import connections
 from flowsentry.operators import prepare as PR
 from flowsentry.operators import profile as PF
 from flowsentry.schemas import FLOW_FEATURES, FLOW_SCHEMA, NUMERIC_FEATURES
@@ -203,3 +204,18 @@ STANDARDIZE_SQL = (
     "THEN 1.0::DOUBLE ELSE stddev_pop(value) END AS sd FROM v GROUP BY feature) "
     "SELECT v.id, v.feature, (v.value - coalesce(s.m, 0.0::DOUBLE)) / s.sd AS z FROM v JOIN s USING (feature)"
 )
+
+
+def connection_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The detector's connection counts, derived from plain flows: matches among the last hundred flows."""
+    return connections.connection_counts(distinct_flows(read_flow_table(spark, base)))
+
+
+CONNECTION_COUNTS_SQL = (
+    "WITH f AS (SELECT DISTINCT ON (id) * FROM flow_records), n AS (SELECT *, row_number() OVER (ORDER BY event_time, id) AS number FROM f) SELECT id, "
+    + ", ".join(
+        f"CASE WHEN {' AND '.join(f'{c} IS NOT NULL' for c in shared)} THEN count(*) OVER (PARTITION BY {', '.join(shared)} "
+        f"ORDER BY number RANGE BETWEEN 99 PRECEDING AND CURRENT ROW) END AS {name}"
+        for name, shared in connections.SHARED.items())
+    + " FROM n"
+)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from flowsentry.functions.common import round_half_up, utc_date
 from flowsentry.functions.rules import ATTACK, NORMAL, NOT_APPLICABLE, SEVERITY_BY_TYPE
 from flowsentry.operators import detection as D
+from flowsentry.operators import evaluation as E
 from flowsentry.operators import iforest as IF
 from flowsentry.operators import prepare as PR
 from flowsentry.operators import trees as TR
@@ -59,6 +60,18 @@ def vectors_to_columns(df: DataFrame, array_col: str = "features") -> DataFrame:
     return df.withColumns({c: F.get(F.col(array_col), i) for i, c in enumerate(FLOW_FEATURES)}).drop(array_col)
 
 
+def fused_votes(scaled: DataFrame, bundle: T.Bundle, keep: list[str]) -> DataFrame:
+    """Both models' votes on scaled flows, and the verdict and confidence that follow from them."""
+    clf = T.with_vote(bundle.gbt.transform(scaled)).withColumn(
+        "classifier_vote", F.when(F.col("prediction") == 1, F.lit(ATTACK)).otherwise(F.lit(NORMAL))
+    ).withColumnRenamed("confidence", "clf_confidence")
+    clf = clf.select(*keep, *T.SCALED, "classifier_vote", "clf_confidence", "p_attack", "p_normal")
+    scored = IF.score_rows(clf, bundle.forest, T.SCALED).withColumn(
+        "forest_vote", F.when(F.col("anomaly_score") < F.lit(bundle.threshold), F.lit(ATTACK)).otherwise(F.lit(NORMAL))
+    )
+    return D.fuse_verdicts(scored)
+
+
 def detect(rows: DataFrame, bundle: T.Bundle, severities: dict, keep: list[str]) -> DataFrame:
     """Detection results for rows holding `valid` and the 42 numeric feature columns.
 
@@ -66,14 +79,7 @@ def detect(rows: DataFrame, bundle: T.Bundle, severities: dict, keep: list[str])
     """
     filled = rows.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FLOW_FEATURES})
     scaled = T.assemble(filled, bundle.scaler)
-    clf = T.with_vote(bundle.gbt.transform(scaled)).withColumn(
-        "classifier_vote", F.when(F.col("prediction") == 1, F.lit(ATTACK)).otherwise(F.lit(NORMAL))
-    ).withColumnRenamed("confidence", "clf_confidence")
-    clf = clf.select(*keep, "valid", *FLOW_FEATURES, *T.SCALED, "classifier_vote", "clf_confidence", "p_attack", "p_normal")
-    scored = IF.score_rows(clf, bundle.forest, T.SCALED).withColumn(
-        "forest_vote", F.when(F.col("anomaly_score") < F.lit(bundle.threshold), F.lit(ATTACK)).otherwise(F.lit(NORMAL))
-    )
-    fused = D.fuse_verdicts(scored)
+    fused = fused_votes(scaled, bundle, [*keep, "valid", *FLOW_FEATURES])
     typed = D.classify_attacks(fused, "verdict", "dload")
     sev = D.assign_severity(typed, "verdict", severities)
     risked = D.score_risk(sev, "verdict", "confidence", "anomaly_score")
@@ -143,6 +149,12 @@ def log_scored(spark: SparkSession, scored: DataFrame, store: str) -> dict:
     return {"predictions": written["rows"], "errors": written["errors"], "alerts": alerts["rows"]}
 
 
+def tune_alert_threshold(spark: SparkSession, base: str) -> DataFrame:
+    """Hits and false alarms of the detector on its test part, for every confidence from which alerts could be raised."""
+    bundle = T.detector(spark, base)
+    return E.alert_thresholds(fused_votes(T.prepare(spark, base).test, bundle, ["label"]))
+
+
 def score_supervised(spark: SparkSession, base: str) -> DataFrame:
     """Class probabilities, vote and confidence of the boosted trees for every valid flow."""
     bundle = T.detector(spark, base)

@@ -81,3 +81,10 @@ def test_new_flows_mean_another_detector(spark, folder, tmp_path):
         flows.orderBy("id").limit(rows).write.mode("overwrite").parquet(str(tmp_path / "flow_records.parquet"))
         keys.add(training._key(spark, str(tmp_path)))
     assert len(keys) == 2
+
+
+def test_thresholds_count_the_test_part(spark, folder):
+    rows = scoring.tune_alert_threshold(spark, folder).orderBy("threshold").collect()
+    size = training.prepare(spark, folder).test.count()
+    assert all(r["hits"] + r["false_alarms"] + r["missed"] + r["quiet"] == size for r in rows)
+    assert all(a["hits"] >= b["hits"] and a["false_alarms"] >= b["false_alarms"] for a, b in zip(rows, rows[1:]))
