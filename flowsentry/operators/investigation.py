@@ -3,65 +3,71 @@ report per attacked host, the verdicts of each model version, and the drift of f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.common import since, ts_lit, up_to, utc_date
 from flowsentry.operators.frames import running_sum_before
+from flowsentry.operators.quantiles import exact_quantiles
 
 HOUR = 3_600_000_000
-DAY = 24 * HOUR
 
 
 def source_sessions(alerts: DataFrame, quiet_minutes: int = 15) -> DataFrame:
     """Bursts of alerts per source: a pause longer than `quiet_minutes` starts a new one.
 
-    Alerts of one source and instant are counted first, so a busy source brings at most one row per
-    second of its activity to the window.
+    Bursts are found within each day of a source first; those of following days are then joined where
+    no such pause lies between them. So no task holds all alerts of a busy source, however long it is busy.
     """
-    moments = alerts.filter("source_ip IS NOT NULL").groupBy("source_ip", "detected_at").agg(
-        F.count("*").alias("n"), F.collect_set("attack_type").alias("types"))
-    by_source = Window.partitionBy("source_ip").orderBy("detected_at")
-    pause = F.unix_micros("detected_at") - F.lag(F.unix_micros("detected_at")).over(by_source)
-    bursts = moments.withColumn("new", F.when(pause > quiet_minutes * 60_000_000, 1).otherwise(0))
-    bursts = bursts.withColumn("burst", F.sum("new").over(by_source)).groupBy("source_ip", "burst").agg(
-        F.min("detected_at").alias("started_at"), F.max("detected_at").alias("ended_at"), F.sum("n").alias("alerts"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("types")))).alias("attack_types"))
+    def bursts(parts: DataFrame, by: list[str], types: Column) -> DataFrame:
+        in_order = Window.partitionBy(*by).orderBy("started_at")
+        pause = F.unix_micros("started_at") - F.lag(F.unix_micros("ended_at")).over(in_order)
+        marked = parts.withColumn("new", F.when(pause > quiet_minutes * 60_000_000, 1).otherwise(0))
+        return marked.withColumn("burst", F.sum("new").over(in_order)).groupBy(*by, "burst").agg(
+            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("alerts").alias("alerts"),
+            types.alias("attack_types"))
+
+    started = F.col("detected_at").alias("started_at")
+    moments = alerts.filter("source_ip IS NOT NULL").groupBy("source_ip", started, "attack_type").agg(F.count("*").alias("alerts"))
+    moments = moments.withColumns({"ended_at": F.col("started_at"), "day": utc_date("started_at")})
+    daily = bursts(moments, ["source_ip", "day"], F.collect_set("attack_type"))
+    joined = bursts(daily, ["source_ip"], F.array_sort(F.array_distinct(F.flatten(F.collect_list("attack_types")))))
     seconds = F.floor((F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1_000_000)
-    return bursts.select("source_ip", "started_at", "ended_at", seconds.alias("seconds"), "alerts", "attack_types")
+    return joined.select("source_ip", "started_at", "ended_at", seconds.alias("seconds"), "alerts", "attack_types")
 
 
 def alert_evidence(alerts: DataFrame, flows: DataFrame) -> DataFrame:
     """For every alert, the flows between its two hosts in the hour up to it.
 
     Totals over an interval are differences of running totals, so that a pair of hosts with many
-    alerts and many flows costs one pass and not their product. Running totals start anew each day;
-    an hour that spans midnight has a part on each day.
+    alerts and many flows costs one pass and not their product. Running totals start anew each full hour,
+    so the hour up to an alert has parts in two of them. Bytes are summed as decimals, which keeps small
+    flows exact next to huge ones; a flow of 10^25 bytes or more counts as 0, like one that is not finite.
     """
     def finite(c: str):
         x = F.col(c).cast("double")
         return F.when(x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")), x).otherwise(0.0)
 
     pair = ["source_ip", "destination_ip"]
+    size = F.coalesce((finite("sbytes") + finite("dbytes")).try_cast("decimal(28,3)"), F.lit(0).cast("decimal(28,3)"))
     seen = flows.dropDuplicates(["id"]).select(
         *pair, F.unix_micros("event_time").alias("at"), F.lit(None).cast("long").alias("alert_id"), F.lit(0).alias("sign"),
-        F.lit(1).alias("flow"), (F.col("label") == 1).cast("int").alias("attack"), (finite("sbytes") + finite("dbytes")).alias("bytes"),
+        F.lit(1).alias("flow"), (F.col("label") == 1).cast("int").alias("attack"), size.alias("bytes"),
         F.struct(F.unix_micros("event_time").alias("at"), "id").alias("last"))
     end = F.unix_micros("detected_at")
     start = end - HOUR
-    midnight = F.floor(end / DAY) * DAY
-    # The total at the end, less that just before the start (none if a day starts there), and with a
-    # start on the day before, that day's last total.
+    full_hour = F.floor(end / HOUR) * HOUR
+    # The total at the end, less that just before the start (none if a full hour starts there), and the
+    # last total of the full hour before.
     points = F.array(
-        F.struct(end.alias("at"), F.lit(1).alias("sign")), F.struct(F.when(start % DAY != 0, start - 1).alias("at"), F.lit(-1).alias("sign")),
-        F.struct(F.when(start < midnight, midnight - 1).alias("at"), F.lit(1).alias("sign")))
+        F.struct(end.alias("at"), F.lit(1).alias("sign")), F.struct(F.when(start % HOUR != 0, start - 1).alias("at"), F.lit(-1).alias("sign")),
+        F.struct((full_hour - 1).alias("at"), F.lit(1).alias("sign")))
     asked = alerts.select(*pair, F.col("id").alias("alert_id"), F.inline(points)).filter("at IS NOT NULL").select(
-        *pair, "at", "alert_id", "sign", F.lit(0).alias("flow"), F.lit(0).alias("attack"), F.lit(0.0).alias("bytes"),
+        *pair, "at", "alert_id", "sign", F.lit(0).alias("flow"), F.lit(0).alias("attack"), F.lit(0).cast("decimal(28,3)").alias("bytes"),
         F.lit(None).cast(seen.schema["last"].dataType).alias("last"))
     both = seen.unionByName(asked).filter("source_ip IS NOT NULL AND destination_ip IS NOT NULL")
-    day = F.floor(F.col("at") / DAY)
-    so_far = Window.partitionBy(*pair, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = both.withColumn("day", day).select(
+    so_far = Window.partitionBy(*pair, "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = both.withColumn("hour", F.floor(F.col("at") / HOUR)).select(
         "alert_id", "sign", *[F.sum(c).over(so_far).alias(c) for c in ("flow", "attack", "bytes")], F.max("last").over(so_far).alias("last"))
     found = totals.filter("alert_id IS NOT NULL").groupBy("alert_id").agg(
         *[F.sum(F.col(c) * F.col("sign")).alias(c) for c in ("flow", "attack", "bytes")], F.max("last").alias("last"))
@@ -69,24 +75,37 @@ def alert_evidence(alerts: DataFrame, flows: DataFrame) -> DataFrame:
     last = F.when(F.col("flow") > 0, F.col("last"))
     return joined.select(
         "id", F.coalesce("flow", F.lit(0)).cast("long").alias("flows"), F.coalesce("attack", F.lit(0)).cast("long").alias("attack_flows"),
-        F.coalesce("bytes", F.lit(0.0)).alias("bytes"), last["id"].alias("last_flow_id"),
+        F.coalesce(F.col("bytes").cast("double"), F.lit(0.0)).alias("bytes"), last["id"].alias("last_flow_id"),
         F.timestamp_micros(last["at"]).alias("last_flow_time"))
 
 
-def alert_response(alerts: DataFrame, resolutions: DataFrame) -> DataFrame:
-    """Per severity: resolved and open alerts, the oldest open one, and how long resolutions took."""
+def response_times(alerts: DataFrame, resolutions: DataFrame) -> DataFrame:
+    """Per alert: severity, detected_at, whether it is resolved, and the minutes until its first resolution, if timed."""
     named = resolutions.select(F.col("alert_id").alias("id"), "resolved_at").distinct()
     per_alert = alerts.select("id", "severity", "status", "detected_at").join(named, "id", "left").groupBy(
         "id", "severity", "status", "detected_at").agg(
         F.count("resolved_at").alias("named"), F.min(F.when(F.col("resolved_at") >= F.col("detected_at"), F.col("resolved_at"))).alias("first"))
     is_resolved = F.coalesce(F.col("status") == "resolved", F.lit(False)) | (F.col("named") > 0)
     minutes = (F.unix_micros("first") - F.unix_micros("detected_at")) / 60_000_000
-    out = per_alert.withColumns({"is_resolved": is_resolved, "minutes": minutes}).groupBy("severity").agg(
+    return per_alert.select("severity", "detected_at", is_resolved.alias("is_resolved"), minutes.alias("minutes"))
+
+
+def alert_response(times: DataFrame) -> DataFrame:
+    """Per severity: resolved and open alerts, the oldest open one, and how long resolutions took.
+
+    `times` comes from `response_times` and is read several times, so it should be stored.
+    """
+    # Quantiles are kept by a text that is never null.
+    times = times.withColumn("key", F.coalesce(F.concat(F.lit("="), "severity"), F.lit("none")))
+    timed = times.where("minutes IS NOT NULL").select("key", F.col("minutes").alias("value"))
+    quantiles = exact_quantiles(timed, [0.5, 0.9], "key").groupBy("key").agg(
+        F.max(F.when(F.col("prob") == 0.5, F.col("value"))).alias("median_minutes"),
+        F.max(F.when(F.col("prob") == 0.9, F.col("value"))).alias("p90_minutes"))
+    out = times.groupBy("key", "severity").agg(
         F.count("*").alias("alerts"), F.count_if("is_resolved").alias("resolved"), F.count_if(~F.col("is_resolved")).alias("open"),
         F.min(F.when(~F.col("is_resolved"), F.col("detected_at"))).alias("oldest_open"), F.count("minutes").alias("timed"),
-        F.avg("minutes").alias("mean_minutes"), F.percentile("minutes", F.lit(0.5)).alias("median_minutes"),
-        F.percentile("minutes", F.lit(0.9)).alias("p90_minutes"))
-    return out
+        F.avg("minutes").alias("mean_minutes"))
+    return out.join(quantiles, "key", "left").drop("key")
 
 
 def detector_drift(predictions: DataFrame, bundles: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ GROUP BY a.id
 
 def alert_response(spark: SparkSession, base: str) -> DataFrame:
     """How quickly alerts of each severity are resolved, and the open backlog."""
-    return I.alert_response(tables.alerts(spark, base), tables.resolutions(spark, base))
+    times = I.response_times(tables.alerts(spark, base), tables.resolutions(spark, base))
+    return I.alert_response(sinks.written(spark, times, "response-times"))
 
 
 ALERT_RESPONSE_SQL = """

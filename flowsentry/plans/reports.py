@@ -58,8 +58,8 @@ def threat_intelligence_report(spark: SparkSession, base: str, as_of) -> DataFra
 
 def monitoring_dashboard(spark: SparkSession, base: str, as_of) -> DataFrame:
     """Traffic totals, attack distribution, threat level, daily trend, newest alerts and
-    newest predictions with user names."""
-    preds = tables.predictions(spark, base)
+    newest predictions with user names, all as they stood at AS_OF."""
+    preds = tables.predictions(spark, base).filter(F.col("prediction_time") <= A.ts_lit(as_of))
     alerts = tables.alerts(spark, base)
     users = tables.users(spark, base)
     totals = P.traffic_totals(preds)
