@@ -10,10 +10,15 @@ TURN_END = "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
 
-def _turns(table: DataFrame) -> Column:
+def _conversations(table: DataFrame, side: str) -> DataFrame:
+    """pair_id and the turns in order, as the column `side`."""
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    return F.transform(ordered, lambda t: F.struct(F.coalesce(t["role"], F.lit("")).alias("role"),
-                                                   F.coalesce(t["text"], F.lit("")).alias("text")))
+    turns = F.transform(ordered, lambda t: F.struct(F.coalesce(t["role"], F.lit("")).alias("role"),
+                                                    F.coalesce(t["text"], F.lit("")).alias("text")))
+    # Any number of turns may lack a pair_id; a number of their own keeps them from meeting in one group.
+    alone = F.when(F.col("pair_id").isNull(), F.monotonically_increasing_id())
+    rows = table.select("pair_id", "turn", "role", "text", alone.alias("alone"))
+    return rows.groupBy("pair_id", "alone").agg(turns.alias(side)).drop("alone")
 
 
 def _header(turn: Column) -> Column:
@@ -36,11 +41,11 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     continue the prompt, and of which only the assistant's words count for the loss.
 
     Returns one row per pair: pair_id, n_shared_turns, prompt, chosen and rejected. Equal conversations
-    are all prompt. A side without turns has an empty completion, and a null pair_id has no partner.
+    are all prompt. A side without turns has an empty completion. A turn without a pair_id is a conversation of its own.
     A null role or text is empty; turns with equal numbers follow by role and text, repeated rows too.
     """
-    left = chosen.groupBy("pair_id").agg(_turns(chosen).alias("better"))
-    right = rejected.groupBy("pair_id").agg(_turns(rejected).alias("worse"))
+    left = _conversations(chosen, "better")
+    right = _conversations(rejected, "worse")
     pairs = left.join(right, "pair_id", "full").select("pair_id", *[
         F.coalesce(c, F.array().cast("array<struct<role:string,text:string>>")).alias(c) for c in ("better", "worse")])
     # The shorter side is filled up with nulls, which equal no turn.

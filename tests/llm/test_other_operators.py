@@ -50,7 +50,7 @@ def test_preferences_continue_the_shared_prompt(spark):
     shared = [(0, "system", "Be brief."), (1, "user", "Why?")]
     chosen = [(1, *t) for t in shared + [(2, "assistant", "Because."), (3, "user", "Thanks")]]
     rejected = [(1, *t) for t in shared + [(2, "assistant", None)]]
-    chosen += [(2, 0, "user", "Same"), (3, 0, "user", "Alone"), (None, 0, None, "No pair")]
+    chosen += [(2, 0, "user", "Same"), (3, 0, "user", "Alone"), (None, 0, None, "No pair"), (None, 1, "user", "Nor here")]
     rejected += [(2, 0, "user", "Same")]
     schema = "pair_id long, turn long, role string, text string"
     out = format_preferences(spark.createDataFrame(chosen, schema), spark.createDataFrame(rejected, schema))
@@ -63,6 +63,7 @@ def test_preferences_continue_the_shared_prompt(spark):
     assert [tuple(s) for s in first["rejected"]] == [("<|im_start|>assistant\n", False), ("<|im_end|>\n", True)]
     assert (rows[2]["n_shared_turns"], rows[2]["chosen"], rows[2]["rejected"]) == (1, [], [])
     assert rows[3]["n_shared_turns"] == 0 and rows[3]["rejected"] == [] and len(rows[None]["chosen"]) == 2
+    assert out.where("pair_id is null").count() == 2
     empty = spark.createDataFrame([], schema)
     assert format_preferences(empty, empty).count() == 0
 
