@@ -44,8 +44,8 @@ def duplicate_groups(texts: DataFrame) -> DataFrame:
     Texts are compared as sets of runs of five lower-cased (A-Z) words; a shorter text is one
     run, and a text that is null, empty or blank is linked with nothing. Returns one row per
     input row: doc_id, n_shingles (size of the set) and component_id (smallest doc_id reachable by
-    links, itself included). Rows that share a doc_id count as one document that has the links of
-    each; a row without a doc_id is linked with nothing and has a null component_id.
+    links, itself included). Each row is grouped by its own text, so rows that share a doc_id but not their
+    text can belong to different groups; a row without a doc_id is linked with nothing and has a null component_id.
     """
     ship_package(texts.sparkSession)
     texts = texts.select(F.col("doc_id").cast("long").alias("id"), "text")

@@ -29,8 +29,6 @@ LEXICON = ["asshole", "bastard", "bitch", "clown", "crap", "creep", "cretin", "d
 STEMS = (4, 6, 8)
 # Labelled texts that voters and classifier are fitted on, at most (on average, if there are more).
 TRAINING_ROWS = 20_000
-# Words and stems considered as voters, those with most evidence first.
-CANDIDATES = 3_000
 # Training texts a candidate must occur in, and the evidence it needs beyond the best of equally many random ones.
 MIN_TEXTS = 4
 MIN_EVIDENCE = 0.0
@@ -93,7 +91,10 @@ def fit(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityMode
         F.count("*").alias("seen"), F.sum("toxic").alias("toxic")).where(F.col("seen") >= MIN_TEXTS)
     counted = stored(counted)
     least = float(np.log(max(1, counted.count()))) + MIN_EVIDENCE
-    told = counted.where("2 * toxic > seen").orderBy(F.desc(F.col("toxic") / F.sqrt("seen")), "feature").limit(CANDIDATES)
+    # Whatever can still become a voter: evidence and toxic share only fall as texts are covered.
+    clean, rate = F.col("seen") - F.col("toxic"), F.col("toxic") / F.col("seen")
+    evidence = F.col("toxic") * F.ln(rate / base) + F.when(clean > 0, clean * F.ln((1 - rate) / (1 - base))).otherwise(0)
+    told = counted.where((rate >= MIN_PRECISION) & (evidence > least)).select("feature")
     candidates = np.unique(np.concatenate([_lexicon(), np.array([r["feature"] for r in told.collect()], np.int64)]))
 
     texts = rows.select("toxic", F.array_intersect("features", F.lit(candidates.tolist())).alias("votes")).toPandas()
@@ -153,17 +154,25 @@ def infer_labels(votes: np.ndarray, base: float) -> np.ndarray:
     return out
 
 
-def _train(votes: np.ndarray, labels: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels, by gradient steps scaled to each weight."""
-    weights, bias = np.full(votes.shape[1], 2.0), -3.0
-    squares = np.full(votes.shape[1] + 1, 1e-8)
+def _train(votes: np.ndarray, labels: np.ndarray, rounds: int = 50, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels by Newton's method.
+
+    Where rows leave a weight open, as that of an insult never seen alone, it follows the voter's own
+    record. A voter that never fired weighs 2, too little to decide alone.
+    """
+    rows = np.column_stack([votes, np.ones(len(votes))])
+    usual = np.append(2 + np.log((labels @ votes + 1) / ((1 - labels) @ votes + 1)), -3.0)
+    weights = usual.copy()
     for _ in range(rounds if len(votes) else 0):
-        wrong = 1 / (1 + np.exp(-(votes @ weights + bias))) - labels
-        slope = np.append(wrong @ votes / len(votes) + penalty * (weights - 2.0), wrong.mean())
-        squares += slope**2
-        step = 0.5 * slope / np.sqrt(squares)
-        weights, bias = weights - step[:-1], bias - step[-1]
-    return weights, float(bias)
+        chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+        slope = rows.T @ (chance - labels) / len(rows) + penalty * (weights - usual)
+        bend = (rows * (chance * (1 - chance))[:, None]).T @ rows / len(rows) + penalty * np.eye(len(weights))
+        step = np.linalg.solve(bend, slope)
+        largest = np.abs(step).max()
+        weights -= step / max(1.0, largest)
+        if largest < 1e-6:
+            break
+    return weights[:-1], float(weights[-1])
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -52,8 +52,8 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     Returns one row per input row: vec_id, n_links (other vectors linked directly), component_id
     (smallest vec_id reachable by links, itself included) and kept (vec_id = component_id). Vectors
     that are null, empty or all zero, or hold a null, infinite or undefined number, are linked with
-    nothing, and so are rows without a vec_id. Only vectors of the same length are compared. Rows
-    that share a vec_id count as one vector that has the links of each.
+    nothing, and so are rows without a vec_id. Only vectors of the same length are compared. Each
+    row is grouped by its own vector, so rows that share a vec_id but not their vector can belong to different groups.
     """
     ship_package(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))

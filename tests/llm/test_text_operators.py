@@ -5,6 +5,7 @@ import re
 import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -276,3 +277,11 @@ def test_lexicon_votes_without_labels(spark):
     rows = spark.createDataFrame([(1, "what a stupid, pathetic clown"), (2, "a calm remark")], "doc_id long, text string")
     scores = {r["doc_id"]: r["score"] for r in toxicity.score(rows, model).collect()}
     assert scores[1] > 0.5 > scores[2]
+
+
+def test_an_insult_never_seen_alone_decides_alone():
+    """Made-up votes: two voters always fire together on toxic rows, a third never fires."""
+    votes = np.zeros((500, 3))
+    votes[:60, :2] = 1
+    weights, bias = toxicity._train(votes, toxicity.infer_labels(votes, 0.12))
+    assert weights[0] + bias > 0 and weights[1] + bias > 0 > weights[2] + bias
