@@ -34,25 +34,26 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def not_stored(spark: SparkSession, batch: DataFrame, path: str, key: str, date_col: str) -> DataFrame:
+    """The rows of `batch` whose `key` the store at `path` lacks; only partitions of the batch's dates are read."""
+    existing = _stored(spark, path)
+    if existing is None:
+        return batch
+    dates = [r[0] for r in batch.select(date_col).distinct().collect()]
+    # Rows without a date have a partition of their own.
+    same_dates = F.col(date_col).isin([d for d in dates if d is not None]) | (F.col(date_col).isNull() & F.lit(None in dates))
+    stored = existing.filter(same_dates).select(F.col(key).alias("stored_key"), F.col(date_col).alias("stored_date"))
+    return batch.join(stored, (batch[key] == stored["stored_key"]) & batch[date_col].eqNullSafe(stored["stored_date"]), "left_anti")
+
+
 def append_once(spark: SparkSession, batch: DataFrame, path: str, key: str, date_col: str, stats=()):
     """Append rows of `batch` whose `key` is not yet stored; returns a Row with `rows`
     written (plus any extra aggregate `stats` over the written rows).
 
-    `batch` must carry `date_col`, the partition column. Only partitions holding the
-    batch's dates are read back for the anti-join. The written rows are kept only until
+    `batch` must carry `date_col`, the partition column. The written rows are kept only until
     their counts are taken.
     """
-    batch = batch.dropDuplicates([key])
-    existing = _stored(spark, path)
-    if existing is not None:
-        dates = [r[0] for r in batch.select(date_col).distinct().collect()]
-        # Rows without a date have a partition of their own.
-        same_dates = F.col(date_col).isin([d for d in dates if d is not None]) | (F.col(date_col).isNull() & F.lit(None in dates))
-        stored = existing.filter(same_dates).select(F.col(key).alias("stored_key"), F.col(date_col).alias("stored_date"))
-        fresh = batch.join(stored, (batch[key] == stored["stored_key"]) & batch[date_col].eqNullSafe(stored["stored_date"]), "left_anti")
-    else:
-        fresh = batch
-    fresh = fresh.persist()
+    fresh = not_stored(spark, batch.dropDuplicates([key]), path, key, date_col).persist()
     try:
         fresh.write.mode("append").partitionBy(date_col).parquet(path)
         return fresh.agg(F.count(F.lit(1)).alias("rows"), *stats).first()
@@ -131,9 +132,8 @@ def rewrite_alert_store(spark: SparkSession, alerts: DataFrame, before, out_path
     prediction log (and counters derived from it) is not involved. Returns kept/dropped."""
     kept = A.purge_alerts(alerts, before).withColumn("detected_date", utc_date("detected_at"))
     kept.write.mode("errorifexists").partitionBy("detected_date").parquet(out_path)
-    total = alerts.count()
-    n_kept = kept.count()
-    return {"kept": n_kept, "dropped": total - n_kept}
+    n_kept = spark.read.schema(kept.schema).parquet(out_path).count()
+    return {"kept": n_kept, "dropped": alerts.count() - n_kept}
 
 
 def apply_resolutions(spark: SparkSession, alerts: DataFrame, resolutions: DataFrame, out_path: str) -> dict:
@@ -145,7 +145,7 @@ def apply_resolutions(spark: SparkSession, alerts: DataFrame, resolutions: DataF
     merged = A.resolve_alerts(alerts, resolutions).withColumn("detected_date", utc_date("detected_at"))
     merged.write.mode("errorifexists").partitionBy("detected_date").parquet(out_path)
     unknown = A.unknown_resolutions(alerts, resolutions).count()
-    return {"alerts": merged.count(), "unknown_resolutions": unknown}
+    return {"alerts": spark.read.schema(merged.schema).parquet(out_path).count(), "unknown_resolutions": unknown}
 
 
 def quarantine_rejected(rows: DataFrame, out_path: str) -> int:
