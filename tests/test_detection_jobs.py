@@ -2,6 +2,7 @@
 
 import glob
 import os
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,9 +62,28 @@ def test_history_is_rescored(spark, folder):
     assert again.where("changed = (old_result <=> new_result)").count() == 0
 
 
-def test_importance_is_ranked(spark, folder):
-    rows = scoring.feature_importance(spark, folder).collect()
-    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+def test_importance_is_the_mean_gain_of_splits(spark, folder):
+    bundle = training.detector(spark, folder)
+    gains = defaultdict(list)
+    for node in scoring.TR.node_table(spark, bundle.gbt_path).where("left >= 0").collect():
+        gains[bundle.features[node["feature"]]].append(node["gain"] * node["raw_count"])
+    means = {name: sum(own) / len(own) for name, own in gains.items()}
+    rows = scoring.feature_importance(spark, folder).orderBy("rank").collect()
+    assert [r["feature"] for r in rows] == sorted(means, key=lambda name: (-means[name], name))[:10]
+    assert [r["value"] for r in rows] == pytest.approx([means[r["feature"]] / sum(means.values()) for r in rows])
+    splits = scoring.feature_importance(spark, folder, "splits").collect()
+    assert all(r["value"] == len(gains[r["feature"]]) for r in splits)
+
+
+def test_naive_bayes_statistics(spark, folder):
+    train = training.prepare(spark, folder).train.select("label", *training.SCALED).toPandas()
+    rows = training.fit_naive_bayes(spark, folder).collect()
+    assert len(rows) == 2 * len(training.SCALED)
+    for r in rows:
+        own = train.loc[train["label"] == r["label"], f"z_{r['feature']}"]
+        want = [len(own) / len(train), own.mean(), own.var(ddof=0)]
+        assert [r["prior"], r["mean"], r["variance"]] == pytest.approx(want, rel=1e-6, abs=1e-9)
+        assert 0.5 < r["accuracy"] <= 1
 
 
 def test_shap_summary_describes_the_shap_values(spark, folder):
