@@ -3,7 +3,7 @@ stratified split and z-score scaling."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.operators.frames import bounded_broadcast
@@ -86,24 +86,8 @@ def split_flows(
     label are a small table whose running totals show which buckets are wholly test or
     wholly train. Only the one boundary bucket per label is ranked row by row.
     """
-    strat = F.col(label) if stratify else F.lit(0)
-    h = F.xxhash64(F.col("id"), F.lit(seed))
-    keyed = flows.select("id", label, strat.alias("__s"), h.alias("__h"))
-    keyed = keyed.withColumn("__b", F.shiftrightunsigned("__h", 48)).withColumn(
-        "__lo", F.col("__h").bitwiseAND(F.lit((1 << 48) - 1))
-    )
-    from pyspark.sql import Window
-
-    sizes = keyed.groupBy("__s", "__b").agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.partitionBy("__s").orderBy("__b")
-    totals = Window.partitionBy("__s")
-    buckets = sizes.select(
-        "__s",
-        "__b",
-        (F.sum("__n").over(w) - F.col("__n")).alias("__before"),
-        F.sum("__n").over(w).alias("__upto"),
-        F.floor(F.lit(test) * F.sum("__n").over(totals) + F.lit(0.5)).alias("__k"),
-    )
+    keyed = _hashed(flows, seed, F.col(label) if stratify else F.lit(0), label)
+    buckets = _hash_buckets(keyed, test)
     kind = (
         F.when(F.col("__upto") <= F.col("__k"), F.lit("test"))
         .when(F.col("__before") >= F.col("__k"), F.lit("train"))
@@ -113,6 +97,8 @@ def split_flows(
     tagged = keyed.join(bounded_broadcast(buckets, 1 << 18), ["__s", "__b"])
     plain = tagged.filter(F.col("__kind") != "edge").withColumn("part", F.col("__kind"))
     edge = tagged.filter(F.col("__kind") == "edge")
+    from pyspark.sql import Window
+
     we = Window.partitionBy("__s", "__b").orderBy("__lo", "id")
     edge = edge.withColumn(
         "part", F.when(F.row_number().over(we) <= F.col("__m"), F.lit("test")).otherwise(F.lit("train"))
@@ -120,6 +106,50 @@ def split_flows(
     return plain.unionByName(edge).select("id", label, "part")
 
 
+def _hashed(flows: DataFrame, seed: int, stratum: Column, label: str) -> DataFrame:
+    """id, label and stratum with the seeded hash of the id, its top 16 bits and the rest."""
+    keyed = flows.select("id", label, stratum.alias("__s"), F.xxhash64(F.col("id"), F.lit(seed)).alias("__h"))
+    return keyed.withColumn("__b", F.shiftrightunsigned("__h", 48)).withColumn(
+        "__lo", F.col("__h").bitwiseAND(F.lit((1 << 48) - 1))
+    )
+
+
+def _hash_buckets(keyed: DataFrame, test: float) -> DataFrame:
+    """Per stratum and bucket: rows before it and up to its end, and the size of the stratum's test part."""
+    from pyspark.sql import Window
+
+    sizes = keyed.groupBy("__s", "__b").agg(F.count(F.lit(1)).alias("__n"))
+    w = Window.partitionBy("__s").orderBy("__b")
+    totals = Window.partitionBy("__s")
+    return sizes.select(
+        "__s",
+        "__b",
+        (F.sum("__n").over(w) - F.col("__n")).alias("__before"),
+        F.sum("__n").over(w).alias("__upto"),
+        F.floor(F.lit(test) * F.sum("__n").over(totals) + F.lit(0.5)).alias("__k"),
+    )
+
+
+def in_test_part(flows: DataFrame, test: float = 0.2, seed: int = 42, label: str = "label") -> Column:
+    """Whether a row is in the test part of `split_flows`, as a condition on id and a label of few values.
+
+    The last test row of each label is looked up, so that wide rows need no join with their part.
+    """
+    from pyspark.sql import Window
+
+    keyed = _hashed(flows, seed, F.col(label), label)
+    ends = _hash_buckets(keyed, test).where("__before < __k and __k <= __upto").select("__s", "__b", (F.col("__k") - F.col("__before")).alias("__m"))
+    order = Window.partitionBy("__s").orderBy("__lo", "id")
+    last = keyed.join(F.broadcast(ends), ["__s", "__b"]).withColumn("__r", F.row_number().over(order)).where("__r = __m")
+    # With the sign bit flipped, signed numbers sort as unsigned ones.
+    unsigned = F.xxhash64(F.col("id"), F.lit(seed)).bitwiseXOR(F.lit(-(1 << 63)))
+    found = F.lit(False)
+    for r in last.select("__s", "__h", "id").collect():
+        end = F.lit(r["__h"] ^ -(1 << 63))
+        found |= (F.col(label) == r["__s"]) & ((unsigned < end) | (unsigned == end) & (F.col("id") <= r["id"]))
+    return found
+
+
 def fit_scaler(train: DataFrame, columns: list[str]) -> dict[str, tuple[float, float]]:
     """Mean and population deviation of each column over the training rows (one aggregate).
 

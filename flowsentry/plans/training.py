@@ -86,12 +86,13 @@ def prepare(spark: SparkSession, base: str) -> Prepared:
     key = _key(spark, base)
     if key in _PREPARED:
         return _PREPARED[key]
-    flows = distinct_flows(read_flow_table(spark, base))
-    labelled = PR.binarize_label(flows).withColumn("label", F.col("is_attack")).drop("is_attack")
+    # Only what models need is shuffled, once, and stored; every later pass reads the stored rows.
+    flows = distinct_flows(read_flow_table(spark, base).select("id", "attack_cat", *FLOW_FEATURES)).where("id is not null")
+    labelled = PR.binarize_label(flows).withColumnRenamed("is_attack", "label")
+    labelled = written(spark, labelled, "labelled-flows")
     codes = PR.collect_codes(PR.encode_categories(labelled))
-    coded = PR.model_inputs(labelled, codes)
-    split = PR.split_flows(coded, TEST_FRACTION, SEED, True, "label").select("id", "part")
-    _PREPARED[key] = _scaled(coded.join(split, "id"), codes)
+    part = F.when(PR.in_test_part(labelled, TEST_FRACTION, SEED), "test").otherwise("train")
+    _PREPARED[key] = _scaled(PR.model_inputs(labelled, codes).withColumn("part", part), codes)
     return _PREPARED[key]
 
 
