@@ -49,6 +49,14 @@ def test_boosting_ends_when_no_leaf_has_a_value(rows):
     assert (boosting.leaf_value(5, 2, 3, 1), boosting.leaf_value(-5, 2, 3, 1), boosting.leaf_value(2, 2, 3, 1)) == (2 / 3, -2 / 3, 0)
 
 
+def test_drawn_rows_and_features_do_not_depend_on_partitions(rows):
+    """A model refitted on the same rows is the same, however they are laid out; each tree has some rows and features left out."""
+    fits = [boosting.fit_boosted(rows.repartition(n), rounds=4, depth=3, step=0.3, row_share=0.7, feature_share=0.6) for n in (1, 5)]
+    assert fits[0].toDebugString.split("\n")[1:] == fits[1].toDebugString.split("\n")[1:]
+    found = [[r[0] for r in m.transform(rows).orderBy("id").select(vector_to_array("probability")[1]).collect()] for m in fits]
+    assert np.allclose(*found) and np.mean((np.array(found[0]) > 0.5) == [r["label"] for r in rows.orderBy("id").collect()]) > 0.7
+
+
 def test_later_flows_shape_nothing(spark, data_root):
     flows = read_flow_table(spark, f"{data_root}/sf0.001")
     ids = [r["id"] for r in flows.select("id", "received_at").distinct().orderBy("received_at", "id").collect()]
