@@ -17,4 +17,5 @@ def test_condition_gives_the_parts_of_the_split(spark):
 def test_few_flows_are_trained_in_one_partition(spark, data_root):
     prep = training.prepare(spark, f"{data_root}/sf0.001")
     assert prep.train.rdd.getNumPartitions() == 1
+    assert not prep.flows.is_cached  # a hundred wide columns would fill the executors
     assert prep.flows.count() == spark.read.parquet(f"{data_root}/sf0.001/flow_records.parquet").select("id").distinct().count()
