@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions.common import since, ts_lit, up_to, utc_date
 from flowsentry.operators.frames import running_sum_before
+from flowsentry.sources.sinks import written
 from flowsentry.operators.quantiles import exact_quantiles
 
 HOUR = 3_600_000_000
@@ -161,6 +162,7 @@ def feature_drift(trained: DataFrame, served: DataFrame) -> DataFrame:
     rows, mean = F.sum("n"), F.sum(F.col("n") * F.col("value")) / F.sum("n")
     looked_up = served.select("feature", "value", F.lit(0).cast("long").alias("n")).distinct()
     points = trained.select("feature", "value", "n").unionByName(looked_up).groupBy("feature", "value").agg(rows.alias("n"))
+    points = written(trained.sparkSession, points, "drift-points")  # several passes follow
     points = running_sum_before(points, ["feature"], "value", "n", "trained_below")
     points = points.withColumnRenamed("n", "trained_here")
     days = running_sum_before(served, ["day", "feature"], "value", "n", "served_below")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions.common import DEFAULT_AS_OF, utc_date
 from flowsentry.operators import investigation as I
-from flowsentry.operators.quantiles import long_values
 from flowsentry.plans.alert_jobs import _sql
 from flowsentry.schemas import FLOW_FEATURES, NUMERIC_FEATURES
 from flowsentry.sources import sinks, tables
@@ -107,14 +106,20 @@ FROM s LEFT JOIN t ON t.destination_ip IS NOT DISTINCT FROM s.destination_ip AND
 
 
 def feature_drift(spark: SparkSession, base: str) -> DataFrame:
-    """How far each day's scored feature values are from the training flows, per numeric feature."""
-    trained = long_values(distinct_flows(read_flow_table(spark, base)), NUMERIC_FEATURES).where(F.abs("value") < float("inf"))
+    """How far each day's scored feature values are from the training flows, per numeric feature.
+
+    Features are numbered until the end: a number takes less room and time than a name, and there is one for every value.
+    """
+    flows = distinct_flows(read_flow_table(spark, base).select("id", *NUMERIC_FEATURES))
+    trained = flows.select(F.posexplode(F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES])).alias("feature", "value"))
     log = tables.predictions(spark, base).select(utc_date("prediction_time").alias("day"), logged_vector("features_data").alias("v"))
-    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.get("v", FLOW_FEATURES.index(c)).alias("value")) for c in NUMERIC_FEATURES])
-    served = log.where("v is not null").select("day", F.inline(values))
-    return I.feature_drift(
-        sinks.written(spark, trained.groupBy("feature", "value").agg(F.count("*").alias("n")), "trained-values"),
+    values = F.array(*[F.get("v", FLOW_FEATURES.index(c)) for c in NUMERIC_FEATURES])
+    served = log.where("v is not null").select("day", F.posexplode(values).alias("feature", "value"))
+    finite = ~F.isnan("value") & (F.abs("value") < float("inf"))
+    drift = I.feature_drift(
+        sinks.written(spark, trained.where(finite).groupBy("feature", "value").agg(F.count("*").alias("n")), "trained-values"),
         sinks.written(spark, served.groupBy("day", "feature", "value").agg(F.count("*").alias("n")), "served-values"))
+    return drift.withColumn("feature", F.get(F.array(*[F.lit(c) for c in NUMERIC_FEATURES]), F.col("feature")))
 
 
 FEATURE_DRIFT_SQL = f"""

@@ -33,6 +33,20 @@ def test_evidence_next_to_a_huge_flow(spark):
     assert found == {1: (3, 1e18 + 107.5, 3), 2: (2, 107.5, 3), 3: (2, 8.0, 4), 4: (0, 0.0, None), 5: (0, 0.0, None)}
 
 
+def test_drift_reads_training_values_twice(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        reads.add(1)
+        return float(value)
+
+    trained = spark.range(100).select(F.lit(0).alias("feature"), F.udf(counted, "double")("id").alias("value"), F.lit(1).alias("n"))
+    served = spark.createDataFrame([(START.date(), 0, 49.0, 1), (START.date(), 0, 60.5, 1)], "day date, feature int, value double, n long")
+    found = I.feature_drift(trained, served).collect()
+    assert [(r["train_rows"], r["served_rows"], r["train_mean"], r["served_mean"], round(r["drift"], 9)) for r in found] == [(100, 2, 49.5, 54.75, 0.49)]
+    assert reads.value == 200  # once for the shares and once for the mean
+
+
 def test_pages_know_nothing_after_their_time(spark, data_root):
     base, as_of = f"{data_root}/sf0.001", datetime(2026, 3, 15, 12, tzinfo=timezone.utc)
     page = {(r["panel"], r["item"], r["metric"]): r["value"] for r in reports.monitoring_dashboard(spark, base, as_of).collect()}
