@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from flowsentry.operators.quantiles import exact_quantiles
-from flowsentry.session import ship_package
+from flowsentry.session import new_folder, ship_package
 
 EULER_GAMMA = 0.5772156649
 NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, size long, depth int"
@@ -45,19 +45,17 @@ def _uniform(id_col, tree, seed: int):
 
 
 def sample_trees(rows: DataFrame, trees: int, psi: int, n: int, seed: int) -> DataFrame:
-    """(tree, u, id, features...) holding exactly psi rows per tree."""
+    """(tree, u, id, features...) holding exactly psi rows per tree, stored so that all rows are gone through once."""
     slack = psi + 8.0 * math.sqrt(psi) + 16.0
     q = min(1.0, slack / max(n, 1))
     while True:
         lam = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: _uniform(F.col("id"), t, seed) < F.lit(q))
         cand = rows.select("*", F.explode(lam).alias("tree")).withColumn("u", _uniform(F.col("id"), F.col("tree"), seed))
         w = Window.partitionBy("tree").orderBy("u", "id")
-        picked = cand.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= psi).drop("__rn")
-        if q >= 1.0:
-            return picked
-        short = picked.groupBy("tree").count().filter(F.col("count") < psi).limit(1).count()
-        present = picked.select("tree").distinct().count()
-        if short == 0 and present == trees:
+        target = new_folder(rows.sparkSession, "forest-sample")
+        cand.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= psi).drop("__rn").write.parquet(target)
+        picked = rows.sparkSession.read.parquet(target)
+        if q >= 1.0 or picked.groupBy("tree").count().filter(F.col("count") == psi).count() == trees:
             return picked
         q = 1.0
 
@@ -113,35 +111,27 @@ class Forest:
         for _, t in nodes.groupby("tree"):
             t = t.sort_values("node")
             size = len(t)
-            feat = np.full(size, -1, dtype="int64")
+            feat = np.zeros(size, dtype="int64")
             thr = np.zeros(size)
-            left = np.zeros(size, dtype="int64")
-            right = np.zeros(size, dtype="int64")
+            child = np.zeros((size, 2), dtype="int64")
             leaf_path = np.zeros(size)
-            ids = t["node"].to_numpy()
-            feat[ids] = t["feature"].to_numpy()
+            ids, leaf = t["node"].to_numpy(), t["feature"].to_numpy() < 0
+            feat[ids] = np.where(leaf, 0, t["feature"])
             thr[ids] = t["threshold"].to_numpy()
-            left[ids] = t["left"].to_numpy()
-            right[ids] = t["right"].to_numpy()
+            # Leaves lead to themselves, so that every row takes the same number of steps.
+            child[ids] = np.where(leaf[:, None], ids[:, None], t[["left", "right"]])
             leaf_path[ids] = t["depth"].to_numpy() + average_path(t["size"].to_numpy())
-            self.trees.append((feat, thr, left, right, leaf_path))
+            self.trees.append((feat, thr, child.ravel(), leaf_path, int(t["depth"].max())))
         self.norm = float(average_path(np.array([self.psi]))[0]) or 1.0
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """-2^(-mean path / c(psi)) for each row of x (lower is stranger)."""
-        n = len(x)
-        total = np.zeros(n)
-        rows = np.arange(n)
-        for feat, thr, left, right, leaf_path in self.trees:
-            node = np.zeros(n, dtype="int64")
-            while True:
-                f = feat[node]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                xv = x[rows, np.where(inner, f, 0)]
-                nxt = np.where(xv <= thr[node], left[node], right[node])
-                node = np.where(inner, nxt, node)
+        total = np.zeros(len(x))
+        values, start = x.ravel(), np.arange(len(x)) * x.shape[1]
+        for feat, thr, child, leaf_path, depth in self.trees:
+            node = np.zeros(len(x), dtype="int64")
+            for _ in range(depth):
+                node = child[2 * node + ~(values[start + feat[node]] <= thr[node])]
             total += leaf_path[node]
         return -np.power(2.0, -(total / len(self.trees)) / self.norm)
 

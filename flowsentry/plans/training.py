@@ -158,7 +158,7 @@ class Bundle:
     path: str
     codes: dict
     scaler: dict
-    gbt: GBTClassificationModel
+    gbt: GBTClassificationModel | None  # None where only the isolation forest was asked for
     forest: IF.Forest
     threshold: float
     features: list = field(default_factory=lambda: list(FLOW_FEATURES))
@@ -176,9 +176,8 @@ def _write_small(spark: SparkSession, rows: list, schema: str, path: str) -> Non
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(path)
 
 
-def save_bundle(spark: SparkSession, b: Bundle, forest_nodes: DataFrame, metrics: DataFrame) -> None:
-    """Write codes, scaler, feature order, both models and the metrics; metrics go last and
-    mark the bundle complete."""
+def save_forest(spark: SparkSession, b: Bundle, forest_nodes: DataFrame) -> None:
+    """Write codes, scaler, feature order and the isolation forest; its threshold goes last and marks them complete."""
     _write_small(
         spark,
         [(c, v, int(k)) for c, m in b.codes.items() for v, k in m.items()],
@@ -187,13 +186,20 @@ def save_bundle(spark: SparkSession, b: Bundle, forest_nodes: DataFrame, metrics
     )
     _write_small(spark, [(c, float(m), float(s)) for c, (m, s) in b.scaler.items()], "feature string, mean double, std double", f"{b.path}/scaler")
     _write_small(spark, [(i, f) for i, f in enumerate(b.features)], "position int, feature string", f"{b.path}/features")
-    b.gbt.write().save(b.gbt_path)
     forest_nodes.coalesce(1).write.mode("errorifexists").parquet(f"{b.path}/forest")
     _write_small(spark, [(b.forest.psi, b.threshold)], "psi int, threshold double", f"{b.path}/forest_meta")
+
+
+def save_bundle(spark: SparkSession, b: Bundle, forest_nodes: DataFrame, metrics: DataFrame) -> None:
+    """Write codes, scaler, feature order, both models and the metrics; metrics go last and
+    mark the bundle complete."""
+    b.gbt.write().save(b.gbt_path)
+    save_forest(spark, b, forest_nodes)
     metrics.coalesce(1).write.mode("errorifexists").parquet(f"{b.path}/metrics")
 
 
-def load_bundle(spark: SparkSession, path: str) -> Bundle:
+def load_bundle(spark: SparkSession, path: str, trees: bool = True) -> Bundle:
+    """A saved bundle, with or without its boosted trees."""
     codes: dict = {}
     for r in spark.read.parquet(f"{path}/codes").collect():
         codes.setdefault(r["column_name"], {})[r["value"]] = r["code"]
@@ -202,23 +208,24 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     scaler = {f: scaler_rows[f] for f in order}
     meta = spark.read.parquet(f"{path}/forest_meta").first()
     forest = IF.Forest(spark.read.parquet(f"{path}/forest").toPandas(), meta["psi"])
-    gbt = GBTClassificationModel.load(f"{path}/gbt")
+    gbt = GBTClassificationModel.load(f"{path}/gbt") if trees else None
     return Bundle(path, codes, scaler, gbt, forest, float(meta["threshold"]), order)
 
 
-def _latest_complete(spark: SparkSession, folder: str) -> str | None:
-    """The newest bundle under `folder` whose metrics (written last) exist, if any."""
+def _latest_complete(spark: SparkSession, folder: str, last: str = "metrics") -> str | None:
+    """The newest bundle under `folder` whose part `last`, which is written last, exists, if any."""
     from pyspark.errors import AnalysisException
 
     try:
-        files = spark.read.parquet(f"{folder}/*/metrics").select(F.input_file_name().alias("f")).distinct().collect()
+        files = spark.read.parquet(f"{folder}/*/{last}").select(F.input_file_name().alias("f")).distinct().collect()
     except AnalysisException:
         return None
-    paths = sorted({r["f"].rsplit("/metrics/", 1)[0] for r in files})
+    paths = sorted({r["f"].rsplit(f"/{last}/", 1)[0] for r in files})
     return paths[-1] if paths else None
 
 
 _BUNDLES: dict[str, Bundle] = {}
+_FORESTS: dict[str, Bundle] = {}
 
 
 def training_frame(train: DataFrame, features_col: str = "features") -> DataFrame:
@@ -240,6 +247,30 @@ def fit_forest(prep: Prepared) -> tuple[DataFrame, IF.Forest, float]:
     return nodes, forest, IF.outlier_threshold(train_scores, CONTAMINATION)
 
 
+def anomaly_detector(spark: SparkSession, base: str) -> Bundle:
+    """The detector's isolation forest for the flows under `base`, with what it needs to score: loaded if saved, else fitted.
+
+    Scoring anomalies doesn't wait for the boosted trees, which take far longer to train.
+    """
+    key = _key(spark, base)
+    known = _BUNDLES.get(key) or _FORESTS.get(key)
+    if known is not None:
+        return known
+    folder = f"{work_dir(spark)}/forests/{key}"
+    saved = _latest_complete(spark, folder, "forest_meta") or _latest_complete(spark, f"{work_dir(spark)}/bundles/{key}")
+    if saved is not None:
+        _FORESTS[key] = load_bundle(spark, saved, trees=False)
+    else:
+        prep = prepare(spark, base)
+        nodes, forest, threshold = fit_forest(prep)
+        path = f"{folder}/{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
+        fitted = Bundle(path, prep.codes, prep.scaler, None, forest, threshold)
+        save_forest(spark, fitted, nodes)
+        nodes.unpersist()
+        _FORESTS[key] = fitted
+    return _FORESTS[key]
+
+
 def fit_detector(spark: SparkSession, base: str, path: str) -> tuple[Bundle, DataFrame]:
     """Fit boosted trees and the isolation forest, evaluate both on the test part, save."""
     from concurrent.futures import ThreadPoolExecutor
@@ -249,9 +280,10 @@ def fit_detector(spark: SparkSession, base: str, path: str) -> tuple[Bundle, Dat
     # The two models are independent, so their jobs are submitted from two driver threads.
     with ThreadPoolExecutor(max_workers=2) as pool:
         gbt_job = pool.submit(fit_gbt, prep.train, MAIN_PRESET)
-        forest_job = pool.submit(fit_forest, prep)
+        forest_job = pool.submit(anomaly_detector, spark, base)
         gbt = gbt_job.result()
-        nodes, forest, threshold = forest_job.result()
+        outliers = forest_job.result()
+    forest, threshold = outliers.forest, outliers.threshold
     bundle = Bundle(path, prep.codes, prep.scaler, gbt, forest, threshold)
     gbt_eval = with_vote(gbt.transform(prep.test))
     forest_eval = IF.score_rows(prep.test.select("id", "label", *SCALED), forest, SCALED).withColumn(
@@ -261,8 +293,7 @@ def fit_detector(spark: SparkSession, base: str, path: str) -> tuple[Bundle, Dat
         metrics_row(forest_eval, "Isolation Forest", "model_name")
     )
     metrics = spark.createDataFrame(metrics.collect(), metrics.schema)
-    save_bundle(spark, bundle, nodes, metrics)
-    nodes.unpersist()
+    save_bundle(spark, bundle, spark.read.parquet(f"{outliers.path}/forest"), metrics)
     return bundle, metrics
 
 
@@ -478,7 +509,7 @@ def fit_naive_bayes(spark: SparkSession, base: str) -> DataFrame:
 
 def fit_isolation_forest(spark: SparkSession, base: str) -> DataFrame:
     """Anomaly score and outlier flag of every training flow under the detector's forest."""
-    b = detector(spark, base)
+    b = anomaly_detector(spark, base)
     prep = prepare(spark, base)
     scored = IF.score_rows(prep.train.select("id", *SCALED), b.forest, SCALED)
     return scored.select("id", "anomaly_score", (F.col("anomaly_score") < F.lit(b.threshold)).alias("is_outlier"))

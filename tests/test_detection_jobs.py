@@ -108,3 +108,22 @@ def test_thresholds_count_the_test_part(spark, folder):
     size = training.prepare(spark, folder).test.count()
     assert all(r["hits"] + r["false_alarms"] + r["missed"] + r["quiet"] == size for r in rows)
     assert all(a["hits"] >= b["hits"] and a["false_alarms"] >= b["false_alarms"] for a, b in zip(rows, rows[1:]))
+
+
+def test_anomalies_are_scored_without_training_boosted_trees(spark, folder, tmp_path, monkeypatch):
+    def unwanted(*_):
+        raise AssertionError("boosted trees were trained")
+
+    monkeypatch.setattr(training, "fit_gbt", unwanted)
+    base = str(tmp_path)
+    spark.read.parquet(f"{folder}/flow_records.parquet").orderBy("id").limit(600).write.parquet(f"{base}/flow_records.parquet")
+    fitted = {r["id"]: (r["anomaly_score"], r["is_outlier"]) for r in training.fit_isolation_forest(spark, base).collect()}
+    assert 0.09 <= sum(outlier for _, outlier in fitted.values()) / len(fitted) <= 0.11
+
+
+def test_the_detector_holds_the_forest_that_is_fitted_on_its_own(spark, folder):
+    bundle = training.detector(spark, folder)
+    nodes, forest, threshold = training.fit_forest(training.prepare(spark, folder))
+    nodes.unpersist()
+    saved = training.load_bundle(spark, bundle.path)
+    assert saved.threshold == threshold and all((a == b).all() for own, other in zip(saved.forest.trees, forest.trees) for a, b in zip(own[:4], other[:4]))
