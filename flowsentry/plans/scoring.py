@@ -171,7 +171,7 @@ def score_supervised(spark: SparkSession, base: str) -> DataFrame:
 
 def score_anomaly(spark: SparkSession, base: str) -> DataFrame:
     """Isolation-forest anomaly score and outlier vote for every valid flow."""
-    bundle = T.detector(spark, base)
+    bundle = T.anomaly_detector(spark, base)
     rows = T.assemble(numeric_flows(_flows(spark, base), bundle.codes).filter("valid"), bundle.scaler)
     scored = IF.score_rows(rows.select("id", *T.SCALED), bundle.forest, T.SCALED)
     return scored.select(

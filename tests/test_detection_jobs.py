@@ -119,6 +119,11 @@ def test_anomalies_are_scored_without_training_boosted_trees(spark, folder, tmp_
     spark.read.parquet(f"{folder}/flow_records.parquet").orderBy("id").limit(600).write.parquet(f"{base}/flow_records.parquet")
     fitted = {r["id"]: (r["anomaly_score"], r["is_outlier"]) for r in training.fit_isolation_forest(spark, base).collect()}
     assert 0.09 <= sum(outlier for _, outlier in fitted.values()) / len(fitted) <= 0.11
+    training._FORESTS.clear()  # what follows takes the saved forest
+    monkeypatch.setattr(training, "fit_forest", unwanted)
+    scored = {r["id"]: (r["anomaly_score"], r["vote"] == "Attack") for r in scoring.score_anomaly(spark, base).collect()}
+    both = scored.keys() & fitted.keys()
+    assert both and all(scored[k] == pytest.approx(fitted[k]) for k in both)
 
 
 def test_the_detector_holds_the_forest_that_is_fitted_on_its_own(spark, folder):
